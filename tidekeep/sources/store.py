@@ -74,10 +74,20 @@ class TableStore:
 
     def paths(self, name: str) -> list[str] | None:
         entry = self.current(name)
-        if entry is None or entry.get("dropped"):
+        if entry is None or entry.get("dropped") or "view" in entry:
             return None
         return entry.get("paths")
 
+    def define_view(self, name: str, live: str, archive: str, tag: str) -> bool:
+        """Register the unified view of a live table and its archive; False if it exists."""
+        if self.exists(name):
+            return False
+        return self.publish(name, [], tag, view={"live": live, "archive": archive})
+
+    def is_view(self, name: str) -> bool:
+        entry = self.current(name)
+        return entry is not None and "view" in entry
+
     def exists(self, name: str) -> bool:
         entry = self.current(name)
         if entry is not None:
@@ -85,9 +95,13 @@ class TableStore:
         return canonical(name) in self.known
 
     def readable(self, name: str) -> bool:
-        return self.paths(name) is not None
+        return self.paths(name) is not None or self.is_view(name)
 
     def read(self, name: str) -> DataFrame:
+        entry = self.current(name)
+        if entry is not None and "view" in entry:
+            from ..operators.retention import unified_view
+            return unified_view(self.read(entry["view"]["live"]), self.read(entry["view"]["archive"]))
         paths = self.paths(name)
         if paths is None:
             raise KeyError(f"table {name} has no readable location")
