@@ -35,3 +35,22 @@ def odd(data_root):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), duck(odd), sql)
+
+
+def test_partition_purge_rewrites_only_affected_days(spark, sf001):
+    from tidekeep.plans.dataset import scratch_store, table
+    from tidekeep.sources.partitions import partition_value, purge_partitions, write_partitioned
+
+    con = duck(sf001)
+    assert_same_rows(L.api_log_purge_partitions(spark, sf001), con, L.API_LOG_PARTITION_PURGE_SQL)
+    store = scratch_store(spark, sf001, "partition-test", [])
+    before = write_partitioned(store, "api", table(spark, sf001, "api_call_log"), "log_date", "layout")
+    stats = purge_partitions(store, "api", "log_date", lambda df: L.API_LOG_PURGE_RULE.predicate(L.AS_OF), "p",
+                             may_match=lambda d: d <= "2025-05-02")
+    after = store.paths("api")
+    by_day = {str(r["log_date"]): r for r in stats.collect()}
+    untouched = [f for f in before if by_day[partition_value(f)]["rows_after"] == by_day[partition_value(f)]["rows_before"]]
+    assert set(untouched) <= set(after)
+    emptied = {d for d, r in by_day.items() if r["dropped"]}
+    assert emptied and not any(partition_value(f) in emptied for f in after)
+    assert_same_rows(store.read("api"), con, L.API_LOG_AFTER_PURGE_SQL)

@@ -96,26 +96,6 @@ def update_changes(changes: DataFrame, snapshot: DataFrame, key: str, columns: l
     return changed_columns(upd, "_prev", columns, [seq, key])
 
 
-def _late_in_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per key: for each change, the first later change (by sequence) that arrived earlier."""
-    pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
-    ing = pdf["ing"].to_numpy()
-    seqs = pdf["seq"].to_numpy()
-    n = len(pdf)
-    nxt = np.full(n, -1)
-    stack: list[int] = []
-    for i in range(n - 1, -1, -1):
-        while stack and ing[stack[-1]] >= ing[i]:
-            stack.pop()
-        nxt[i] = stack[-1] if stack else -1
-        stack.append(i)
-    hit = nxt >= 0
-    out = pdf.loc[hit, ["seq"]].copy()
-    out["by_seq"] = seqs[nxt[hit]]
-    out["by_ing"] = ing[nxt[hit]]
-    return out
-
-
 def late_changes(changes: DataFrame, key: str, seq: str = SEQ, arrived: str = "ingested_at") -> DataFrame:
     """Changes that arrived after a later-numbered change of the same key.
 
@@ -123,10 +103,29 @@ def late_changes(changes: DataFrame, key: str, seq: str = SEQ, arrived: str = "i
     seconds by which this change arrived after it.  The search runs per key as a
     vectorised monotonic-stack pass over (sequence, arrival) pairs only.
     """
+    def first_earlier_arrival(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Per key: for each change, the first later change (by sequence) that
+        # arrived earlier, by a monotonic stack over the arrival times.
+        pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
+        ing = pdf["ing"].to_numpy()
+        seqs = pdf["seq"].to_numpy()
+        nxt = np.full(len(pdf), -1)
+        stack: list[int] = []
+        for i in range(len(pdf) - 1, -1, -1):
+            while stack and ing[stack[-1]] >= ing[i]:
+                stack.pop()
+            nxt[i] = stack[-1] if stack else -1
+            stack.append(i)
+        hit = nxt >= 0
+        out = pdf.loc[hit, ["seq"]].copy()
+        out["by_seq"] = seqs[nxt[hit]]
+        out["by_ing"] = ing[nxt[hit]]
+        return out
+
     ch = distinct_changes(changes, seq)
     pairs = ch.select(F.col(key).alias("k"), F.col(seq).alias("seq"),
                       F.unix_micros(F.col(arrived).cast("timestamp")).alias("ing"))
-    found = pairs.groupBy("k").applyInPandas(_late_in_group, "seq long, by_seq long, by_ing long")
+    found = pairs.groupBy("k").applyInPandas(first_earlier_arrival, "seq long, by_seq long, by_ing long")
     joined = ch.join(found.withColumnRenamed("seq", seq), seq)
     delay = F.floor((F.unix_micros(F.col(arrived).cast("timestamp")) - F.col("by_ing")) / F.lit(1_000_000))
     return joined.select(seq, key, "effective_at", arrived, F.col("by_seq").alias("superseded_by"),

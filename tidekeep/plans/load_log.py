@@ -215,3 +215,27 @@ WITH r AS (
 SELECT * EXCLUDE (old_sel, new_sel), CASE WHEN old_sel THEN 'old_only' ELSE 'new_only' END AS reading
 FROM r WHERE old_sel <> new_sel
 """
+
+
+def api_log_purge_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge the API log stored as day partitions; per-day counts before and after."""
+    import datetime as dt
+
+    from ..sources.partitions import purge_partitions, write_partitioned
+
+    store = scratch_store(spark, data_dir, "purge-partitions", [])
+    write_partitioned(store, API_LOG, table(spark, data_dir, API_LOG), "log_date", "layout")
+    cutoff_day = (dt.datetime.fromisoformat(AS_OF) - dt.timedelta(days=API_LOG_PURGE_RULE.days)).date().isoformat()
+    return purge_partitions(
+        store, API_LOG, "log_date", lambda df: API_LOG_PURGE_RULE.predicate(AS_OF), "purge",
+        may_match=lambda day: day <= cutoff_day,
+    )
+
+
+API_LOG_PARTITION_PURGE_SQL = """
+SELECT log_date, count(*) AS rows_before,
+  count(*) FILTER (WHERE (logged_at < TIMESTAMP '2025-05-02 00:00:00'
+                          AND (http_status < 500 OR endpoint = '/health')) IS NOT TRUE) AS rows_after,
+  rows_after = 0 AS dropped
+FROM api_call_log GROUP BY log_date
+"""

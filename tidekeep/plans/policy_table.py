@@ -377,3 +377,9 @@ p AS (SELECT a.policy_id, a.valid_from, a.valid_to,
       FROM h a JOIN h b ON a.policy_id = b.policy_id AND b.rn = a.rn - 1)
 SELECT policy_id, valid_from, valid_to, x.c AS "column", x.o AS old_value, x.n AS new_value FROM p WHERE x.d
 """
+
+
+def policy_predict_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure probability of each outcome of runs from 2025-04-01, learnt from earlier runs."""
+    from ..operators.prediction import predict_failures
+    return predict_failures(table(spark, data_dir, OUTCOMES), _policies(spark, data_dir), "2025-04-01 00:00:00", AS_OF)
