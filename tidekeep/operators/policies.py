@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import parsed_rule_columns
@@ -53,9 +53,13 @@ def archiving(active: Column | None = None) -> Column:
 
 
 def active_policies(policies: DataFrame) -> DataFrame:
-    """Active policies numbered 1..n by run order, then id, as a run takes them."""
+    """Active policies numbered 1..n by run order, then id, as a run takes them.
+
+    The policy table holds one row per governed table, so numbering it in one
+    ordered window is cheap; use :func:`with_positions` for large inserts.
+    """
     active = policies.where(F.coalesce(F.col("active"), F.lit(False)))
-    numbered = with_positions(active, ["run_order", "policy_id"], "run_seq")
+    numbered = active.withColumn("run_seq", F.row_number().over(Window.orderBy("run_order", "policy_id")))
     return numbered.select(
         F.col("run_seq").cast("int"), "policy_id", "source_db", "source_schema", "source_table",
         "purge_enabled", "archive_enabled", "archive_db", "archive_schema", "archive_table", "rules_json",
