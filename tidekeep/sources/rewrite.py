@@ -10,9 +10,7 @@ skips finished publishes; row counts are kept in the manifest entries.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.retention import ARCHIVED_AT, conform, is_true
@@ -58,16 +56,9 @@ def delete_rows(store: TableStore, name: str, predicate_of, tag: str) -> int:
     if not hit:
         return 0
     part = store.spark.read.schema(df.schema).parquet(*hit)
-    seen = Observation(f"delete-{uuid.uuid4().hex}")
-    doomed = is_true(predicate_of(part))
-    counted = part.observe(seen, F.count_if(doomed).alias("removed"))
-    out_path = store.output_path(name, tag)
-    fresh = not store.complete(out_path)
-    out = store.write(counted.where(~doomed), name, tag)
-    if fresh:
-        removed = int(seen.get["removed"])
-    else:
-        removed = part.count() - store.spark.read.schema(df.schema).parquet(out).count()
+    out = store.write(part.where(~is_true(predicate_of(part))), name, tag)
+    # both counts are answered from Parquet footers
+    removed = part.count() - store.spark.read.schema(df.schema).parquet(out).count()
     _publish_content(store, name, _rest(df, hit) + [out], df.schema, tag, rows=removed)
     return removed
 
@@ -98,11 +89,8 @@ def move_rows(store: TableStore, live: str, archive: str, predicate_of, stamp: C
     if fs.exists(spark, moved_dir):
         archive_df = store.read(archive)
         moved_rows = spark.read.schema(live_df.schema).parquet(moved_dir).withColumn(ARCHIVED_AT, stamp)
-        seen = Observation(f"move-{uuid.uuid4().hex}")
-        fresh = not store.complete(store.output_path(archive, archive_tag))
-        counted = conform(moved_rows, archive_df).observe(seen, F.count(F.lit(1)).alias("moved"))
-        archive_out = store.write(counted, archive, archive_tag)
-        moved = int(seen.get["moved"]) if fresh else spark.read.parquet(archive_out).count()
+        archive_out = store.write(conform(moved_rows, archive_df), archive, archive_tag)
+        moved = spark.read.parquet(archive_out).count()
         if not store.published(archive, archive_tag):
             store.publish(archive, (store.paths(archive) or []) + [archive_out], archive_tag, rows=moved)
     kept = [kept_dir] if fs.exists(spark, kept_dir) else []
