@@ -100,32 +100,49 @@ def late_changes(changes: DataFrame, key: str, seq: str = SEQ, arrived: str = "i
     """Changes that arrived after a later-numbered change of the same key.
 
     ``superseded_by`` is the least such later change and ``delay`` the whole
-    seconds by which this change arrived after it.  The search runs per key as a
-    vectorised monotonic-stack pass over (sequence, arrival) pairs only.
+    seconds by which this change arrived after it.  Only (key, sequence,
+    arrival) triples are shuffled: they are hash-partitioned on the key, sorted
+    by key and sequence, and each partition is scanned once from the back with
+    a monotonic stack per key.
     """
-    def first_earlier_arrival(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Per key: for each change, the first later change (by sequence) that
-        # arrived earlier, by a monotonic stack over the arrival times.
-        pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
-        ing = pdf["ing"].to_numpy()
-        seqs = pdf["seq"].to_numpy()
-        nxt = np.full(len(pdf), -1)
-        stack: list[int] = []
-        for i in range(len(pdf) - 1, -1, -1):
-            while stack and ing[stack[-1]] >= ing[i]:
-                stack.pop()
-            nxt[i] = stack[-1] if stack else -1
-            stack.append(i)
-        hit = nxt >= 0
-        out = pdf.loc[hit, ["seq"]].copy()
-        out["by_seq"] = seqs[nxt[hit]]
-        out["by_ing"] = ing[nxt[hit]]
-        return out
+    def first_earlier_arrival(batches):
+        def solve(pdf):
+            keys = pdf["k"].to_numpy()
+            ing = pdf["ing"].to_numpy()
+            seqs = pdf["seq"].to_numpy()
+            nxt = np.full(len(pdf), -1)
+            stack: list[int] = []
+            for i in range(len(pdf) - 1, -1, -1):
+                if stack and keys[stack[-1]] != keys[i]:
+                    stack = []
+                while stack and ing[stack[-1]] >= ing[i]:
+                    stack.pop()
+                nxt[i] = stack[-1] if stack else -1
+                stack.append(i)
+            hit = nxt >= 0
+            return pd.DataFrame({"seq": seqs[hit], "by_seq": seqs[nxt[hit]], "by_ing": ing[nxt[hit]]})
+
+        carry = None
+        for pdf in batches:
+            pdf = pdf if carry is None else pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf["k"].iloc[-1]
+            done = pdf["k"].to_numpy() != last
+            carry = pdf[~done].reset_index(drop=True)
+            if done.any():
+                yield solve(pdf[done].reset_index(drop=True))
+        if carry is not None and not carry.empty:
+            yield solve(carry)
 
     ch = distinct_changes(changes, seq)
-    pairs = ch.select(F.col(key).alias("k"), F.col(seq).alias("seq"),
-                      F.unix_micros(F.col(arrived).cast("timestamp")).alias("ing"))
-    found = pairs.groupBy("k").applyInPandas(first_earlier_arrival, "seq long, by_seq long, by_ing long")
+    parts = int(ch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    triples = ch.select(F.col(key).alias("k"), F.col(seq).alias("seq"),
+                        F.unix_micros(F.col(arrived).cast("timestamp")).alias("ing"))
+    found = (
+        triples.repartition(parts, "k").sortWithinPartitions("k", "seq")
+        .mapInPandas(first_earlier_arrival, "seq long, by_seq long, by_ing long")
+    )
     joined = ch.join(found.withColumnRenamed("seq", seq), seq)
     delay = F.floor((F.unix_micros(F.col(arrived).cast("timestamp")) - F.col("by_ing")) / F.lit(1_000_000))
     return joined.select(seq, key, "effective_at", arrived, F.col("by_seq").alias("superseded_by"),

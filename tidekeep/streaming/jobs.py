@@ -132,11 +132,10 @@ def maintain_history(stream: DataFrame, store: TableStore, base_history: str, ch
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         spark = batch.sparkSession
+        path = store.write(batch, changes_log, tag)
         if not store.published(changes_log, tag):
-            path = store.write(batch, changes_log, tag)
             store.publish(changes_log, (store.paths(changes_log) or []) + [path], tag)
-        keys_path = store.write(batch.select(key).distinct(), f"{history}-touched", tag)
-        touched = spark.read.parquet(keys_path)
+        touched = spark.read.parquet(path).select(key).distinct()
         base = store.read(base_history).join(touched, key, "left_semi")
         changes = store.read(changes_log).join(touched, key, "left_semi")
         rebuilt_path = store.write(rebuild(base, changes), f"{history}-rebuilt", tag)
@@ -147,11 +146,12 @@ def maintain_history(stream: DataFrame, store: TableStore, base_history: str, ch
             table = store.read(name)
             hit = sorted(r[0] for r in table.select(key, F.input_file_name().alias("_f"))
                          .join(touched, key, "left_semi").select("_f").distinct().collect())
-            kept = spark.read.schema(table.schema).parquet(*hit).join(touched, key, "left_anti") if hit else None
+            new_rows = rows.select(*table.columns)
+            if hit:
+                kept = spark.read.schema(table.schema).parquet(*hit).join(touched, key, "left_anti")
+                new_rows = kept.unionByName(new_rows)
             parts = [f for f in table.inputFiles() if f not in set(hit)]
-            if kept is not None:
-                parts.append(store.write(kept, name, f"{tag}-kept"))
-            parts.append(store.write(rows.select(*table.columns), name, f"{tag}-new"))
+            parts.append(store.write(new_rows, name, tag))
             store.publish(name, parts, tag)
 
     return run_available(deduped.writeStream.foreachBatch(write_batch), checkpoint)
