@@ -26,6 +26,13 @@ from pyspark.sql.types import StructType
 from . import fs
 
 
+def normalized(path: str) -> str:
+    """A path without the ``file:`` scheme, so local URIs and plain paths compare equal."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return path.rstrip("/")
+
+
 def canonical(name: str) -> str:
     """Table names compare ignoring case; spaces count."""
     return name.lower()
@@ -175,12 +182,13 @@ class TableStore:
         for key in fs.list_names(self.spark, f"{self.root}/_manifest"):
             entries = self.entries_by_key(key)
             if entries:
-                live.update(entries[-1].get("paths", []))
+                live.update(normalized(p) for p in entries[-1].get("paths", []))
         removed = []
         for key in fs.list_names(self.spark, f"{self.root}/data"):
             for tag in fs.list_names(self.spark, f"{self.root}/data/{key}"):
                 path = f"{self.root}/data/{key}/{tag}"
-                if path not in live and not any(p.startswith(path + "/") for p in live) and self.owned(path):
+                norm = normalized(path)
+                if norm not in live and not any(p.startswith(norm + "/") for p in live) and self.owned(path):
                     fs.delete_tree(self.spark, path)
                     removed.append(path)
         return removed
