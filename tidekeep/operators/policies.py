@@ -38,7 +38,7 @@ class TargetDefaults:
 
     The archive table is always ``<source_table><archive_suffix>`` and the view
     ``<view_prefix><source_table>``; a missing archive database or schema takes
-    the default.  The defaults below are those of the original deployment.
+    the default.  The values below are the conventional defaults of the policy table.
     """
 
     archive_db: str = "OPSDL_FILE"

@@ -96,8 +96,8 @@ class Rule:
 
         The filter is one parenthesised condition, so an ``OR`` inside it never
         widens the age bound.  ``spliced=True`` instead appends the filter text
-        after ``AND`` without parentheses, the reading of the original T-SQL
-        framework, for comparing the two.
+        after ``AND`` without parentheses, as a WHERE clause built by string
+        concatenation reads it, for comparing the two.
         """
         if self.error:
             raise RuleError(self.error, f"invalid rule {self}")

@@ -78,3 +78,40 @@ def purge_partitions(store: TableStore, name: str, column: str, predicate_of: Ca
         keep += [f"{out}/{n}" for n in fs.list_names(spark, out) if n.startswith(f"{PART}=")]
     store.publish(name, keep, tag)
     return stats
+
+
+def append_partitioned(store: TableStore, name: str, df: DataFrame, value: Column, tag: str, **extra) -> list[str]:
+    """Append ``df`` as new folders, one per value of the partition expression."""
+    if store.published(name, tag):
+        return store.paths(name) or []
+    out = store.write(_by_range(df.withColumn(PART, value.cast("string"))), name, tag, partition_by=[PART])
+    folders = [f"{out}/{n}" for n in fs.list_names(store.spark, out) if n.startswith(f"{PART}=")]
+    paths = (store.paths(name) or []) + folders
+    store.publish(name, paths, tag, **extra)
+    return paths
+
+
+def trim_partitions(store: TableStore, name: str, boundary: str, predicate_of: Callable[[DataFrame], Column],
+                    tag: str) -> None:
+    """Drop the partitions whose value is before ``boundary`` and purge the boundary one.
+
+    Partitions before the boundary are removed from the table without being
+    read; partitions at the boundary are rewritten without the rows the
+    predicate selects; later partitions are left as they are.
+    """
+    if store.published(name, tag):
+        return
+    spark = store.spark
+    folders = store.paths(name) or []
+    at_boundary = [f for f in folders if partition_value(f) == boundary]
+    later = [f for f in folders if partition_value(f) > boundary]
+    if not at_boundary and len(later) == len(folders):
+        return
+    keep = list(later)
+    if at_boundary:
+        schema = store.read(name).schema
+        part = spark.read.schema(schema).parquet(*at_boundary)
+        out = store.write(part.where(~is_true(predicate_of(part))).withColumn(PART, F.lit(boundary)),
+                          name, tag, partition_by=[PART])
+        keep += [f"{out}/{n}" for n in fs.list_names(spark, out) if n.startswith(f"{PART}=")]
+    store.publish(name, keep, tag)

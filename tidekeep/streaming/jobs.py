@@ -9,17 +9,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.time import days_before
+from ..functions.time import parse_ts, ts
 from ..operators import constraints as C
 from ..operators.history import SEQ, current_from_history
 from ..operators.retention import ARCHIVED_AT, Rule, is_true, stamp
 from ..sources import fs
-from ..sources.rewrite import delete_rows
+from ..sources.partitions import append_partitioned, trim_partitions
 from ..sources.store import TableStore
 from .feeds import run_available
 
@@ -62,9 +63,11 @@ def route_to_tiers(stream: DataFrame, rule: Rule, as_of, store: TableStore, live
 def rolling_purge(stream: DataFrame, time_col: str, days: int, store: TableStore, kept: str, checkpoint: str):
     """Keep the rows no older than ``days`` before the newest time seen so far.
 
-    Each batch appends its rows, moves the window forward to the newest time
-    seen (never back) and deletes the rows that fell behind it - including late
-    rows of the batch itself.  Only files holding such rows are rewritten.
+    The kept table is stored as one folder per day of ``time_col``.  Each batch
+    appends its rows, moves the window forward to the newest time seen (never
+    back), drops the day folders wholly behind it without reading them and
+    rewrites only the day the window edge falls in - so late rows of the batch
+    itself are purged on arrival and a batch never scans the whole table.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
@@ -72,14 +75,13 @@ def rolling_purge(stream: DataFrame, time_col: str, days: int, store: TableStore
         seen = next((e["newest"] for e in reversed(entries) if e.get("newest")), None)
         if not any(e.get("tag") == f"{tag}-append" for e in entries):
             batch_newest = batch.agg(F.max(time_col).cast("string")).first()[0]
-            newest = max(filter(None, [seen, batch_newest]), default=None)
-            path = store.write(batch, kept, f"{tag}-append")
-            store.publish(kept, (store.paths(kept) or []) + [path], f"{tag}-append", newest=newest)
-            seen = newest
+            seen = max(filter(None, [seen, batch_newest]), default=None)
+            append_partitioned(store, kept, batch, F.to_date(time_col), f"{tag}-append", newest=seen)
         if seen is None:
             return
-        cutoff = days_before(F.lit(seen).cast("timestamp_ntz"), days)
-        delete_rows(store, kept, lambda df: F.col(time_col) < cutoff, f"{tag}-purge")
+        edge = parse_ts(seen) - dt.timedelta(days=days)
+        cutoff = ts(edge.isoformat(sep=" "))
+        trim_partitions(store, kept, edge.date().isoformat(), lambda df: F.col(time_col) < cutoff, f"{tag}-purge")
 
     return run_available(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
