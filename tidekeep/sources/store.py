@@ -52,6 +52,8 @@ class TableStore:
         self.root = root.rstrip("/")
         self.sources = {canonical(k): list(v) for k, v in (sources or {}).items()}
         self.known = {canonical(k) for k in (known or set())}
+        # Manifest entries read so far, per table; this store is the tables' only writer.
+        self._entries: dict[str, list[dict]] = {}
 
     # -- layout -------------------------------------------------------------
     def _key(self, name: str) -> str:
@@ -65,9 +67,12 @@ class TableStore:
 
     # -- reading ------------------------------------------------------------
     def entries(self, name: str) -> list[dict]:
-        folder = self._manifest_dir(name)
-        names = [n for n in fs.list_names(self.spark, folder) if n.endswith(".json") and not n.startswith(".")]
-        return [json.loads(fs.read_text(self.spark, f"{folder}/{n}")) for n in sorted(names)]
+        key = canonical(name)
+        if key not in self._entries:
+            folder = self._manifest_dir(name)
+            names = [n for n in fs.list_names(self.spark, folder) if n.endswith(".json") and not n.startswith(".")]
+            self._entries[key] = [json.loads(fs.read_text(self.spark, f"{folder}/{n}")) for n in sorted(names)]
+        return list(self._entries[key])
 
     def current(self, name: str) -> dict | None:
         """The latest manifest entry, the source entry, or None when absent."""
@@ -146,6 +151,7 @@ class TableStore:
         entry = {"tag": tag, "paths": list(paths), **extra}
         fs.mkdirs(self.spark, self._manifest_dir(name))
         fs.write_text(self.spark, f"{self._manifest_dir(name)}/{len(entries) + 1:08d}.json", json.dumps(entry))
+        self._entries[canonical(name)] = entries + [entry]
         return True
 
     def replace(self, name: str, df: DataFrame, tag: str) -> str:
