@@ -24,3 +24,12 @@ CASES = [
 def test_deal_job_matches_sql(spark, data_root, folder, job, sql):
     d = os.path.join(data_root, folder)
     assert_same_rows(job(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("width", [1, 3, 50])
+def test_late_changes_across_sequence_buckets(spark, data_root, width):
+    from tidekeep.operators.history_checks import late_changes
+
+    d = os.path.join(data_root, "sf0.01")
+    got = late_changes(spark.read.parquet(f"{d}/deal_change_log.parquet"), "deal_id", bucket_width=width)
+    assert_same_rows(got, duck(d), D.DEAL_LATE_CHANGES_SQL)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .history import OP, SEQ, UPSERTS, VALID_FROM, VALID_TO, distinct_changes, is_open
@@ -96,18 +96,28 @@ def update_changes(changes: DataFrame, snapshot: DataFrame, key: str, columns: l
     return changed_columns(upd, "_prev", columns, [seq, key])
 
 
-def late_changes(changes: DataFrame, key: str, seq: str = SEQ, arrived: str = "ingested_at") -> DataFrame:
+def late_changes(changes: DataFrame, key: str, seq: str = SEQ, arrived: str = "ingested_at",
+                 bucket_width: int = 1 << 16) -> DataFrame:
     """Changes that arrived after a later-numbered change of the same key.
 
     ``superseded_by`` is the least such later change and ``delay`` the whole
-    seconds by which this change arrived after it.  Only (key, sequence,
-    arrival) triples are shuffled: they are hash-partitioned on the key, sorted
-    by key and sequence, and each partition is scanned once from the back with
-    a monotonic stack per key.
+    seconds by which this change arrived after it.
+
+    Only (key, sequence, arrival) triples are shuffled, and no task holds more
+    than one sequence bucket of one key:
+
+    1. inside each (key, bucket), one sorted pass with a monotonic stack finds
+       the first later change that arrived earlier;
+    2. a change with no such change in its own bucket is late only if a later
+       bucket of its key holds an earlier arrival, which the per-bucket
+       minimum arrival times (one row per key and bucket) tell;
+    3. for those few, the first such bucket is found from the same small
+       table, and the answer is the first change in that bucket arriving
+       before them.
     """
     def first_earlier_arrival(batches):
         def solve(pdf):
-            keys = pdf["k"].to_numpy()
+            keys = pdf["g"].to_numpy()
             ing = pdf["ing"].to_numpy()
             seqs = pdf["seq"].to_numpy()
             nxt = np.full(len(pdf), -1)
@@ -120,15 +130,16 @@ def late_changes(changes: DataFrame, key: str, seq: str = SEQ, arrived: str = "i
                 nxt[i] = stack[-1] if stack else -1
                 stack.append(i)
             hit = nxt >= 0
-            return pd.DataFrame({"seq": seqs[hit], "by_seq": seqs[nxt[hit]], "by_ing": ing[nxt[hit]]})
+            return pd.DataFrame({"seq": seqs, "by_seq": np.where(hit, seqs[np.maximum(nxt, 0)], -1),
+                                 "by_ing": np.where(hit, ing[np.maximum(nxt, 0)], -1)})
 
         carry = None
         for pdf in batches:
             pdf = pdf if carry is None else pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            last = pdf["k"].iloc[-1]
-            done = pdf["k"].to_numpy() != last
+            last = pdf["g"].iloc[-1]
+            done = pdf["g"].to_numpy() != last
             carry = pdf[~done].reset_index(drop=True)
             if done.any():
                 yield solve(pdf[done].reset_index(drop=True))
@@ -136,13 +147,38 @@ def late_changes(changes: DataFrame, key: str, seq: str = SEQ, arrived: str = "i
             yield solve(carry)
 
     ch = distinct_changes(changes, seq)
-    parts = int(ch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    triples = ch.select(F.col(key).alias("k"), F.col(seq).alias("seq"),
-                        F.unix_micros(F.col(arrived).cast("timestamp")).alias("ing"))
-    found = (
-        triples.repartition(parts, "k").sortWithinPartitions("k", "seq")
+    spark = ch.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    triples = ch.select(
+        F.col(key).alias("k"), F.col(seq).alias("seq"),
+        F.floor(F.col(seq) / F.lit(bucket_width)).alias("b"),
+        F.unix_micros(F.col(arrived).cast("timestamp")).alias("ing"),
+    ).withColumn("g", F.xxhash64("k", "b"))
+    local = (
+        triples.repartition(parts, "k", "b").sortWithinPartitions("g", "k", "b", "seq")
         .mapInPandas(first_earlier_arrival, "seq long, by_seq long, by_ing long")
     )
+    found_local = local.where("by_seq >= 0")
+    open_rows = local.where("by_seq < 0").select("seq").join(triples, "seq")
+    per_bucket = triples.groupBy("k", "b").agg(F.min("ing").alias("b_min"))
+    w_after = Window.partitionBy("k").orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("min_after", F.min("b_min").over(w_after))
+    late_open = open_rows.join(per_bucket.select("k", "b", "min_after"), ["k", "b"]).where(
+        F.col("min_after") < F.col("ing"))
+    target = (
+        late_open.alias("u").join(per_bucket.alias("t"), F.col("u.k") == F.col("t.k"))
+        .where((F.col("t.b") > F.col("u.b")) & (F.col("t.b_min") < F.col("u.ing")))
+        .groupBy(F.col("u.seq").alias("seq"), F.col("u.k").alias("k"), F.col("u.ing").alias("ing"))
+        .agg(F.min("t.b").alias("tb"))
+    )
+    found_far = (
+        target.alias("u").join(triples.alias("c"), (F.col("u.k") == F.col("c.k")) & (F.col("u.tb") == F.col("c.b")))
+        .where(F.col("c.ing") < F.col("u.ing"))
+        .groupBy(F.col("u.seq").alias("seq"))
+        .agg(F.min_by(F.struct(F.col("c.seq").alias("by_seq"), F.col("c.ing").alias("by_ing")), F.col("c.seq")).alias("x"))
+        .select("seq", "x.by_seq", "x.by_ing")
+    )
+    found = found_local.unionByName(found_far)
     joined = ch.join(found.withColumnRenamed("seq", seq), seq)
     delay = F.floor((F.unix_micros(F.col(arrived).cast("timestamp")) - F.col("by_ing")) / F.lit(1_000_000))
     return joined.select(seq, key, "effective_at", arrived, F.col("by_seq").alias("superseded_by"),
