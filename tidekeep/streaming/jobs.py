@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.time import parse_ts, ts
 from ..operators import constraints as C
 from ..operators.history import SEQ, current_from_history
-from ..operators.retention import ARCHIVED_AT, Rule, is_true, stamp
-from ..sources import fs
+from ..operators.retention import ARCHIVED_AT, Rule, conform, is_true, stamp
 from ..sources.partitions import append_partitioned, trim_partitions
 from ..sources.store import TableStore
 from .feeds import run_available
@@ -31,31 +30,21 @@ def route_to_tiers(stream: DataFrame, rule: Rule, as_of, store: TableStore, live
                    checkpoint: str):
     """Append each batch's rows to the live or the archive table by the rule.
 
-    The verdict is computed once per row; archived rows get the run's stamp.
-    Each batch is written under its batch id, so a replayed batch is not
-    appended twice.
+    Archived rows get the run's stamp.  Each batch is written under its batch
+    id, so a replayed batch replaces its own output instead of being appended
+    twice.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        routed = batch.withColumn(TIER_FLAG, is_true(rule.predicate(as_of)))
-        out = store.write(routed, f"{live}-routed", tag, partition_by=[TIER_FLAG])
-        spark = batch.sparkSession
-        schema = batch.schema
+        moved = is_true(rule.predicate(as_of))
         parts = {
-            live: (f"{out}/{TIER_FLAG}=false", None),
-            archive: (f"{out}/{TIER_FLAG}=true", stamp(as_of)),
+            live: batch.where(~moved),
+            archive: conform(batch.where(moved).withColumn(ARCHIVED_AT, stamp(as_of)), store.read(archive)),
         }
-        for name, (folder, stamp_col) in parts.items():
-            if store.published(name, tag):
-                continue
-            if not fs.exists(spark, folder):
-                store.publish(name, store.paths(name) or [], tag)
-                continue
-            rows = spark.read.schema(schema).parquet(folder)
-            if stamp_col is not None:
-                rows = rows.withColumn(ARCHIVED_AT, stamp_col)
+        for name, rows in parts.items():
             path = store.write(rows, name, tag)
-            store.publish(name, (store.paths(name) or []) + [path], tag)
+            if not store.published(name, tag):
+                store.publish(name, (store.paths(name) or []) + [path], tag)
 
     return run_available(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
@@ -76,7 +65,7 @@ def rolling_purge(stream: DataFrame, time_col: str, days: int, store: TableStore
         if not any(e.get("tag") == f"{tag}-append" for e in entries):
             batch_newest = batch.agg(F.max(time_col).cast("string")).first()[0]
             seen = max(filter(None, [seen, batch_newest]), default=None)
-            append_partitioned(store, kept, batch, F.to_date(time_col), f"{tag}-append", newest=seen)
+            append_partitioned(store, kept, batch, F.to_date(time_col), f"{tag}-append", hashed=True, newest=seen)
         if seen is None:
             return
         edge = parse_ts(seen) - dt.timedelta(days=days)
