@@ -54,3 +54,18 @@ def test_partition_purge_rewrites_only_affected_days(spark, sf001):
     emptied = {d for d, r in by_day.items() if r["dropped"]}
     assert emptied and not any(partition_value(f) in emptied for f in after)
     assert_same_rows(store.read("api"), con, L.API_LOG_AFTER_PURGE_SQL)
+
+
+def test_compaction_merges_small_files_and_keeps_rows(spark, sf001):
+    from tidekeep.plans.dataset import scratch_store
+    from tidekeep.sources.compaction import compact
+
+    assert_same_rows(L.load_log_archive_compaction(spark, sf001), duck(sf001), L.ARCHIVE_AFTER_POLICY_SQL)
+    store = scratch_store(spark, sf001, "compaction-test", [L.ARCHIVE])
+    for i in range(3):
+        store.append(L.ARCHIVE, store.read(L.ARCHIVE).limit(10), f"append-{i}")
+    before = store.read(L.ARCHIVE)
+    result = compact(store, L.ARCHIVE, "compact")
+    assert result.files_merged == result.files_before and result.files_after == 1
+    from .support import rows_of_spark
+    assert rows_of_spark(store.read(L.ARCHIVE)) == rows_of_spark(before)

@@ -101,6 +101,16 @@ def load_log_apply_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.with_tiers(store.read(LIVE), store.read(ARCHIVE))
 
 
+def load_log_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the load-log policy, then merge the archive's small files; the archive after."""
+    from ..sources.compaction import compact
+
+    store = scratch_store(spark, data_dir, "archive-compaction", [LIVE, ARCHIVE])
+    apply_policy_to_store(store, LIVE, ARCHIVE, LOAD_LOG_ARCHIVE_RULE, LOAD_LOG_PURGE_RULE, AS_OF, "policy")
+    compact(store, ARCHIVE, "compact")
+    return store.read(ARCHIVE)
+
+
 def view_identifier(view_name: str) -> str:
     """A qualified view name as one quoted session identifier."""
     return "`" + view_name.replace("`", "``") + "`"
@@ -239,3 +249,14 @@ SELECT log_date, count(*) AS rows_before,
   rows_after = 0 AS dropped
 FROM api_call_log GROUP BY log_date
 """
+
+ARCHIVE_AFTER_POLICY_SQL = """
+WITH v AS (
+  SELECT *, (CHG_DTM < TIMESTAMP '2025-04-02 00:00:00' AND (IS_PRCSSD = 2 AND STS = 'Processed')) IS TRUE AS moved
+  FROM batch_load_log),
+arch AS (
+  SELECT * FROM batch_load_log_archv
+  UNION ALL SELECT * EXCLUDE (moved), TIMESTAMP '2025-07-01 00:00:00' FROM v WHERE moved)
+SELECT * FROM arch
+WHERE (CHG_DTM < TIMESTAMP '2024-07-01 00:00:00' AND (IS_PRCSSD = 2 AND STS = 'Processed')) IS NOT TRUE
+"""

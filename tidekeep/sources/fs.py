@@ -103,3 +103,12 @@ def local_path(path: str) -> str:
     """The local file-system path of a ``file:`` URI or plain path."""
     return path[len("file:"):] if path.startswith("file:") else path
 
+
+
+def file_sizes(spark: SparkSession, paths: list[str]) -> dict[str, int]:
+    """Byte size of each file."""
+    out = {}
+    for path in paths:
+        fs_, p = _fs(spark, path)
+        out[path] = int(fs_.getFileStatus(p).getLen())
+    return out
