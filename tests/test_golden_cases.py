@@ -144,3 +144,22 @@ def test_parsed_fields_keep_text_exactly(spark):
 def test_json_problems(spark, text, reason):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(json_problem("t")).first()[0] == reason
+
+
+@pytest.mark.parametrize("rule,mode,error", [
+    ('{"ARCHV_IN_DAYS": "90d", "DATE_FILTER": "CHG_DTM", "COLUMN_FILTER": "id > 2"}', "filter", None),
+    ('{"ARCHV_IN_DAYS": 90.5, "DATE_FILTER": "CHG_DTM"}', None, "E5"),
+    ('{"ARCHV_IN_DAYS": "", "COLUMN_FILTER": "id > 2"}', None, "E3"),
+    ('{"ARCHV_IN_DAYS": 90, "DATE_FILTER": "CHG_DTM", "ARCHVL_PROC": ""}', "hook", None),
+])
+def test_compat_readings(spark, rule, mode, error):
+    policies = spark.createDataFrame([(1, True, False, '{"ARCHV_DTL": ' + rule + "}")],
+                                     "policy_id bigint, archive_enabled boolean, purge_enabled boolean, rules_json string")
+    row = P.validate_rules(policies, "2025-07-01 00:00:00", compat=True).first()
+    assert (row["archive_mode"], row["error_code"]) == (mode, error)
+
+
+def test_compat_splices_the_filter(spark):
+    live = spark.createDataFrame([(1, t("2024-12-30 00:00:00"), 2, "Failed")], LOG_SCHEMA)
+    rule = Rule(days=90, date_expr="CHG_DTM", column_filter="IS_PRCSSD = 1 OR STS = 'Failed'", spliced=True)
+    assert R.select_expired(live, rule, AS_OF).count() == 1

@@ -72,6 +72,18 @@ def apply_statement(current: DataFrame, history: DataFrame, changes: DataFrame,
     return current, history
 
 
+def apply_changes(current: DataFrame, history: DataFrame, changes: DataFrame, key: str, at,
+                  op: str = OP) -> tuple[DataFrame, DataFrame]:
+    """One statement's changes applied to a keyed table and its history (see :func:`apply_statement`)."""
+    return apply_statement(current, history, changes, key, at, op)
+
+
+def history_from_changes(changes: DataFrame, key: str, attrs: list[str], seq: str = SEQ,
+                         time: str = EFFECTIVE_AT) -> DataFrame:
+    """The history a whole change log implies, in one pass (see :func:`versions_from_changes`)."""
+    return versions_from_changes(changes, key, attrs, seq, time)
+
+
 def latest_change_per_key(changes: DataFrame, key: str, seq: str = SEQ) -> DataFrame:
     """Each key's change with the greatest sequence number (as one statement)."""
     best = changes.groupBy(key).agg(F.max(seq).alias("_best"))
@@ -141,6 +153,6 @@ def as_of(history: DataFrame, instant) -> DataFrame:
 
 __all__ = [
     "OPEN_END", "VALID_FROM", "VALID_TO", "is_open", "distinct_changes", "close_versions", "open_versions",
-    "apply_statement", "latest_change_per_key", "versions_from_changes", "first_closing_change",
+    "apply_statement", "apply_changes", "history_from_changes", "latest_change_per_key", "versions_from_changes", "first_closing_change",
     "close_at_first_change", "merge_changes", "current_from_history", "as_of",
 ]

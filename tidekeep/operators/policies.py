@@ -103,9 +103,13 @@ def parse_rules(policies: DataFrame) -> DataFrame:
     return policies.select(KEY, *[c.alias(n) for n, c in cols.items()])
 
 
-def _ladder(prefix: str, as_of) -> tuple[Column, Column, Column]:
+def _ladder(prefix: str, as_of, compat: bool = False) -> tuple[Column, Column, Column]:
     """(error, mode, cutoff) of one parsed rule, ignoring whether it is read."""
     present, raw, days = F.col(f"{prefix}_present"), F.col(f"{prefix}_days_raw"), F.col(f"{prefix}_days")
+    if compat:
+        # a blank day value reads as 0 and any other unparseable one as absent
+        days = F.when(raw == "", F.lit(0)).otherwise(days)
+        raw = F.when(days.isNotNull(), raw)
     date, filt = F.col(f"{prefix}_date"), F.col(f"{prefix}_filter")
     cutoff = days_before(as_of, days)
     error = (
@@ -124,7 +128,7 @@ def _ladder(prefix: str, as_of) -> tuple[Column, Column, Column]:
     return error, mode, F.when(days.isNotNull(), cutoff)
 
 
-def validated_rules(policies: DataFrame, as_of) -> DataFrame:
+def validated_rules(policies: DataFrame, as_of, compat: bool = False) -> DataFrame:
     """Policies with parsed rules, each rule's mode and cutoff, and the first error.
 
     The archive rule is read only when archiving is on, the purge rule only
@@ -136,9 +140,12 @@ def validated_rules(policies: DataFrame, as_of) -> DataFrame:
     df = policies.withColumns(parsed_rule_columns("rules_json"))
     arch_on = F.coalesce(F.col("archive_enabled"), F.lit(False))
     purge_on = F.coalesce(F.col("purge_enabled"), F.lit(False))
-    a_err, a_mode, a_cut = _ladder("archive", as_of)
-    p_err, p_mode, p_cut = _ladder("purge", as_of)
-    hook = arch_on & F.col("archive_present") & (F.col("archive_hook") != "")
+    a_err, a_mode, a_cut = _ladder("archive", as_of, compat)
+    p_err, p_mode, p_cut = _ladder("purge", as_of, compat)
+    hook_named = F.col("archive_hook") != ""
+    if compat:
+        hook_named = F.get_json_object("rules_json", "$.ARCHV_DTL.ARCHVL_PROC").isNotNull()
+    hook = arch_on & F.col("archive_present") & hook_named
     a_error = F.when(arch_on & ~hook, a_err)
     p_read = purge_on & ~hook
     error = F.coalesce(a_error, F.when(p_read, p_err))
@@ -152,9 +159,9 @@ def validated_rules(policies: DataFrame, as_of) -> DataFrame:
     }).drop("_hook")
 
 
-def validate_rules(policies: DataFrame, as_of) -> DataFrame:
+def validate_rules(policies: DataFrame, as_of, compat: bool = False) -> DataFrame:
     """Per policy: archive and purge modes and cutoffs at ``as_of``, or the first error."""
-    return validated_rules(policies, as_of).select(
+    return validated_rules(policies, as_of, compat).select(
         KEY, "archive_mode", "archive_cutoff", "purge_mode", "purge_cutoff", "error_code")
 
 
@@ -251,6 +258,30 @@ def run_summaries(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def insert_with_defaults(table: DataFrame, rows: DataFrame, key: str, order_by: list[str],
+                         defaults: dict[str, Column], seen_keys: DataFrame | None = None) -> DataFrame:
+    """New rows for ``table``: NULLs filled from ``defaults``, fresh increasing keys.
+
+    Keys continue after the largest key in the table (and in ``seen_keys``,
+    such as a history, so a key is never reused), in ``order_by`` order.  Only
+    NULL values take a default; columns the rows lack are NULL.
+    """
+    keys = table.select(key) if seen_keys is None else table.select(key).unionByName(seen_keys.select(key))
+    top = keys.agg(F.max(key)).first()[0] or 0
+    numbered = with_positions(rows, order_by, "_new_key", int(top))
+    cols = []
+    for field in table.schema.fields:
+        c = field.name
+        if c == key:
+            cols.append(F.col("_new_key").cast(field.dataType).alias(key))
+            continue
+        value = F.col(c) if c in rows.columns else F.lit(None)
+        if c in defaults:
+            value = F.coalesce(value, defaults[c])
+        cols.append(value.cast(field.dataType).alias(c))
+    return numbered.select(*cols)
+
+
 def new_policy_rows(policies: DataFrame, history: DataFrame, changes: DataFrame) -> DataFrame:
     """Submitted inserts as new policy rows with defaults and fresh ids.
 
@@ -258,22 +289,12 @@ def new_policy_rows(policies: DataFrame, history: DataFrame, changes: DataFrame)
     in change order, so an id is never reused.
     """
     inserts = distinct_changes(changes).where(F.col(OP) == "I")
-    top = policies.select(KEY).unionByName(history.select(KEY)).agg(F.max(KEY)).first()[0] or 0
-    numbered = with_positions(inserts, [SEQ], "_new_id", int(top))
     defaults = {
         "purge_enabled": F.lit(False), "archive_enabled": F.lit(False), "active": F.lit(True),
         "status": F.lit(NOT_RUN), "created_by": F.lit(SYSTEM_USER), "changed_by": F.lit(SYSTEM_USER),
         "created_at": F.col(EFFECTIVE_AT), "changed_at": F.col(EFFECTIVE_AT),
     }
-    cols = []
-    for c in POLICY_COLUMNS:
-        if c == KEY:
-            cols.append(F.col("_new_id").cast("bigint").alias(KEY))
-        elif c in defaults:
-            cols.append(F.coalesce(F.col(c), defaults[c]).cast(policies.schema[c].dataType).alias(c))
-        else:
-            cols.append(F.col(c))
-    return numbered.select(*cols)
+    return insert_with_defaults(policies.select(*POLICY_COLUMNS), inserts, KEY, [SEQ], defaults, history)
 
 
 def load_policies(policies: DataFrame, history: DataFrame, changes: DataFrame) -> DataFrame:

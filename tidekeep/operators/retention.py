@@ -51,6 +51,7 @@ class Rule:
     column_filter: str = ""
     hook: str = ""
     days_raw: str | None = None
+    spliced: bool = False
 
     @classmethod
     def from_json(cls, text: str) -> "Rule":
@@ -101,6 +102,7 @@ class Rule:
         """
         if self.error:
             raise RuleError(self.error, f"invalid rule {self}")
+        spliced = spliced or self.spliced
         age = None
         if self.days is not None:
             age = F.expr(self.date_expr) < days_before(as_of, self.days)
@@ -197,6 +199,21 @@ def purge(df: DataFrame, rule: Rule, as_of) -> DataFrame:
     return delete_where(df, rule.predicate(as_of))
 
 
+def purge_live(live: DataFrame, rule: Rule, as_of) -> DataFrame:
+    """Purge for a policy that does not archive: the live rows the rule does not cover."""
+    return purge(live, rule, as_of)
+
+
+def purge_archive(archive: DataFrame, rule: Rule, as_of) -> DataFrame:
+    """Purge for a policy that archives; the rule may age rows on ``archived_at``."""
+    return purge(archive, rule, as_of)
+
+
+def custom_archive(live: DataFrame, archive: DataFrame, hook, rule: Rule, as_of) -> tuple[DataFrame, DataFrame]:
+    """Run a custom archiving routine in place of the standard archive and purge."""
+    return hook(live, archive, rule, ts_text(as_of))
+
+
 def apply_policy(
     live: DataFrame,
     archive: DataFrame | None,
