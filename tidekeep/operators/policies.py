@@ -326,7 +326,7 @@ def policy_versions(changes: DataFrame, defaults: TargetDefaults = TargetDefault
 
 
 def apply_policy_changes(history: DataFrame, changes: DataFrame,
-                         defaults: TargetDefaults = TargetDefaults()) -> DataFrame:
+                         defaults: TargetDefaults = TargetDefaults(), bucket_width: int | None = 1 << 20) -> DataFrame:
     """The policy history with a change feed applied in change order.
 
     U and D end the policy's open version at their time; I and U open the new
@@ -335,7 +335,7 @@ def apply_policy_changes(history: DataFrame, changes: DataFrame,
     the image itself).
     """
     old = close_at_first_change(history.select(*POLICY_COLUMNS, VALID_FROM, VALID_TO), changes, KEY, ("U", "D"))
-    return old.unionByName(policy_versions(changes, defaults).drop(SEQ))
+    return old.unionByName(policy_versions(changes, defaults, bucket_width).drop(SEQ))
 
 
 def status_changes(before: DataFrame, after: DataFrame, at_column: str = "changed_at") -> DataFrame:
