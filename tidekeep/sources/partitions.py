@@ -26,23 +26,12 @@ def _by_range(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col(PART))
 
 
-def _by_hash(df: DataFrame) -> DataFrame:
-    """Hash-place partition values on tasks; for values that are already hash buckets."""
-    return df.repartition(F.col(PART))
-
-
-def write_partitioned(store: TableStore, name: str, df: DataFrame, column: str | Column, tag: str,
-                      hashed: bool = False) -> list[str]:
-    """Write ``df`` with one folder per value of ``column`` (a name or an expression) and publish it.
-
-    ``hashed`` says the values are hash buckets, so they are spread by hash
-    rather than by sampled ranges.
-    """
+def write_partitioned(store: TableStore, name: str, df: DataFrame, column: str | Column, tag: str) -> list[str]:
+    """Write ``df`` with one folder per value of ``column`` (a name or an expression) and publish it."""
     if store.published(name, tag):
         return store.paths(name) or []
     value = F.col(column) if isinstance(column, str) else column
-    place = _by_hash if hashed else _by_range
-    laid = place(df.withColumn(PART, value.cast("string")))
+    laid = _by_range(df.withColumn(PART, value.cast("string")))
     out = store.write(laid, name, tag, partition_by=[PART])
     folders = [f"{out}/{n}" for n in fs.list_names(store.spark, out) if n.startswith(f"{PART}=")]
     store.publish(name, folders, tag)
@@ -93,62 +82,3 @@ def purge_partitions(store: TableStore, name: str, column: str, predicate_of: Ca
     store.publish(name, keep, tag)
     return stats
 
-
-def append_partitioned(store: TableStore, name: str, df: DataFrame, value: Column, tag: str, hashed: bool = False,
-                       **extra) -> list[str]:
-    """Append ``df`` as new folders, one per value of the partition expression."""
-    if store.published(name, tag):
-        return store.paths(name) or []
-    place = _by_hash if hashed else _by_range
-    out = store.write(place(df.withColumn(PART, value.cast("string"))), name, tag, partition_by=[PART])
-    folders = [f"{out}/{n}" for n in fs.list_names(store.spark, out) if n.startswith(f"{PART}=")]
-    paths = (store.paths(name) or []) + folders
-    store.publish(name, paths, tag, **extra)
-    return paths
-
-
-def trim_partitions(store: TableStore, name: str, boundary: str, predicate_of: Callable[[DataFrame], Column],
-                    tag: str) -> None:
-    """Drop the partitions whose value is before ``boundary`` and purge the boundary one.
-
-    Partitions before the boundary are removed from the table without being
-    read; partitions at the boundary are rewritten without the rows the
-    predicate selects; later partitions are left as they are.
-    """
-    if store.published(name, tag):
-        return
-    spark = store.spark
-    folders = store.paths(name) or []
-    at_boundary = [f for f in folders if partition_value(f) == boundary]
-    later = [f for f in folders if partition_value(f) > boundary]
-    if not at_boundary and len(later) == len(folders):
-        return
-    keep = list(later)
-    if at_boundary:
-        schema = store.read(name).schema
-        part = spark.read.schema(schema).parquet(*at_boundary)
-        out = store.write(part.where(~is_true(predicate_of(part))).withColumn(PART, F.lit(boundary)),
-                          name, tag, partition_by=[PART])
-        keep += [f"{out}/{n}" for n in fs.list_names(spark, out) if n.startswith(f"{PART}=")]
-    store.publish(name, keep, tag)
-
-
-def read_partitions(store: TableStore, name: str, values: set[str]) -> DataFrame:
-    """The rows of the partitions whose value is in ``values``."""
-    schema = store.read(name).schema
-    folders = [f for f in store.paths(name) or [] if partition_value(f) in values]
-    if not folders:
-        return store.spark.createDataFrame([], schema)
-    return store.spark.read.schema(schema).parquet(*folders)
-
-
-def replace_partitions(store: TableStore, name: str, df: DataFrame, values: set[str], value: Column, tag: str,
-                       hashed: bool = False) -> None:
-    """Make ``df`` the whole content of the partitions in ``values``; keep the others."""
-    if store.published(name, tag):
-        return
-    keep = [f for f in store.paths(name) or [] if partition_value(f) not in values]
-    place = _by_hash if hashed else _by_range
-    out = store.write(place(df.withColumn(PART, value.cast("string"))), name, tag, partition_by=[PART])
-    keep += [f"{out}/{n}" for n in fs.list_names(store.spark, out) if n.startswith(f"{PART}=")]
-    store.publish(name, keep, tag)

@@ -19,7 +19,6 @@ from ..functions.time import parse_ts, ts
 from ..operators import constraints as C
 from ..operators.history import SEQ, current_from_history
 from ..operators.retention import ARCHIVED_AT, Rule, conform, is_true, stamp
-from ..sources.partitions import append_partitioned, trim_partitions
 from ..sources.store import TableStore
 from .feeds import run_available
 
@@ -49,28 +48,62 @@ def route_to_tiers(stream: DataFrame, rule: Rule, as_of, store: TableStore, live
     return run_available(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
 
+def _time_range(df: DataFrame, time_col: str) -> list:
+    """[min, max, NULL count] of a time column, times as ISO text."""
+    r = df.agg(F.min(time_col).cast("string"), F.max(time_col).cast("string"),
+               F.count_if(F.col(time_col).isNull())).first()
+    return [r[0], r[1], int(r[2])]
+
+
 def rolling_purge(stream: DataFrame, time_col: str, days: int, store: TableStore, kept: str, checkpoint: str):
     """Keep the rows no older than ``days`` before the newest time seen so far.
 
-    The kept table is stored as one folder per day of ``time_col``.  Each batch
-    appends its rows, moves the window forward to the newest time seen (never
-    back), drops the day folders wholly behind it without reading them and
-    rewrites only the day the window edge falls in - so late rows of the batch
-    itself are purged on arrival and a batch never scans the whole table.
+    Each batch is appended as one file set whose time range (least, greatest,
+    NULL count) is kept in the table's manifest.  The window only moves
+    forward, to the newest time seen.  File sets wholly behind it are dropped
+    without being read, file sets straddling its edge are rewritten without the
+    old rows (so late rows of the batch itself are purged on arrival), and the
+    rest are left alone - a batch never scans the whole table.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
+        spark = batch.sparkSession
         entries = store.entries(kept)
-        seen = next((e["newest"] for e in reversed(entries) if e.get("newest")), None)
+        last = entries[-1] if entries else {"paths": [], "ranges": {}, "newest": None}
         if not any(e.get("tag") == f"{tag}-append" for e in entries):
-            batch_newest = batch.agg(F.max(time_col).cast("string")).first()[0]
-            seen = max(filter(None, [seen, batch_newest]), default=None)
-            append_partitioned(store, kept, batch, F.to_date(time_col), f"{tag}-append", hashed=True, newest=seen)
-        if seen is None:
+            out = store.write(batch, kept, f"{tag}-append")
+            span = _time_range(spark.read.parquet(out), time_col)
+            newest = max(filter(None, [last.get("newest"), span[1]]), key=parse_ts, default=None)
+            ranges = {**last.get("ranges", {}), out: span}
+            store.publish(kept, last["paths"] + [out], f"{tag}-append", ranges=ranges, newest=newest)
+            last = store.entries(kept)[-1]
+        if last.get("newest") is None or any(e.get("tag") == f"{tag}-purge" for e in entries):
+            return
+        edge = parse_ts(last["newest"]) - dt.timedelta(days=days)
+        ranges = last["ranges"]
+
+        def behind(p):
+            lo, hi, nulls = ranges[p]
+            return hi is not None and parse_ts(hi) < edge and nulls == 0
+
+        def straddles(p):
+            lo, hi, nulls = ranges[p]
+            return lo is not None and parse_ts(lo) < edge and not behind(p)
+
+        dropped = [p for p in last["paths"] if behind(p)]
+        rewrite = [p for p in last["paths"] if straddles(p)]
+        if not dropped and not rewrite:
             return
-        edge = parse_ts(seen) - dt.timedelta(days=days)
-        cutoff = ts(edge.isoformat(sep=" "))
-        trim_partitions(store, kept, edge.date().isoformat(), lambda df: F.col(time_col) < cutoff, f"{tag}-purge")
+        keep = [p for p in last["paths"] if p not in set(dropped) | set(rewrite)]
+        new_ranges = {p: ranges[p] for p in keep}
+        if rewrite:
+            schema = spark.read.parquet(rewrite[0]).schema
+            rows = spark.read.schema(schema).parquet(*rewrite).where(
+                ~is_true(F.col(time_col) < ts(edge.isoformat(sep=" "))))
+            out = store.write(rows, kept, f"{tag}-purge")
+            keep.append(out)
+            new_ranges[out] = _time_range(spark.read.parquet(out), time_col)
+        store.publish(kept, keep, f"{tag}-purge", ranges=new_ranges, newest=last["newest"])
 
     return run_available(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
