@@ -162,20 +162,24 @@ def maintain_history(stream: DataFrame, store: TableStore, base_history: str, ch
         touched = spark.read.parquet(path).select(key).distinct()
         base = store.read(base_history).join(touched, key, "left_semi")
         changes = store.read(changes_log).join(touched, key, "left_semi")
-        rebuilt_path = store.write(rebuild(base, changes), f"{history}-rebuilt", tag)
-        rebuilt = spark.read.parquet(rebuilt_path)
-        for name, rows in ((history, rebuilt), (current, current_from_history(rebuilt))):
+
+        def replace_keys(name: str, rows: DataFrame) -> str:
+            """Rewrite the files of ``name`` holding touched keys with ``rows`` in their place."""
             if store.published(name, tag):
-                continue
+                return store.output_path(name, tag)
             table = store.read(name)
             hit = sorted(r[0] for r in table.select(key, F.input_file_name().alias("_f"))
                          .join(touched, key, "left_semi").select("_f").distinct().collect())
-            new_rows = rows.select(*table.columns)
+            content = rows.select(*table.columns)
             if hit:
                 kept = spark.read.schema(table.schema).parquet(*hit).join(touched, key, "left_anti")
-                new_rows = kept.unionByName(new_rows)
-            parts = [f for f in table.inputFiles() if f not in set(hit)]
-            parts.append(store.write(new_rows, name, tag))
-            store.publish(name, parts, tag)
+                content = kept.unionByName(content)
+            out = store.write(content, name, tag)
+            store.publish(name, [f for f in table.inputFiles() if f not in set(hit)] + [out], tag)
+            return out
+
+        written = replace_keys(history, rebuild(base, changes))
+        rebuilt = spark.read.parquet(written).join(touched, key, "left_semi")
+        replace_keys(current, current_from_history(rebuilt))
 
     return run_available(deduped.writeStream.foreachBatch(write_batch), checkpoint)
