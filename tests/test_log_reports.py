@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidekeep.operators import retention as R
 from tidekeep.plans import log_reports as LR

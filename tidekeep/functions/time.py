@@ -19,8 +19,6 @@ OPEN_END = "9999-12-31 00:00:00"
 MAX_RETENTION_DAYS = 2_900_000
 
 
-TimeLike = "str | _dt.datetime | Column"
-
 
 def ts_text(value: str | _dt.datetime) -> str:
     """ISO text of a timestamp given as text or ``datetime``."""
