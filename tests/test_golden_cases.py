@@ -163,3 +163,16 @@ def test_compat_splices_the_filter(spark):
     live = spark.createDataFrame([(1, t("2024-12-30 00:00:00"), 2, "Failed")], LOG_SCHEMA)
     rule = Rule(days=90, date_expr="CHG_DTM", column_filter="IS_PRCSSD = 1 OR STS = 'Failed'", spliced=True)
     assert R.select_expired(live, rule, AS_OF).count() == 1
+
+
+def test_unified_view_of_tables_with_map_columns(spark):
+    # made-up rows whose attributes are a map, which Spark cannot de-duplicate directly
+    schema = "id bigint, attrs map<string,string>, CHG_DTM timestamp_ntz"
+    live = spark.createDataFrame([(1, {"a": "1", "b": "2"}, t("2024-01-01 00:00:00")),
+                                  (1, {"b": "2", "a": "1"}, t("2024-01-01 00:00:00")),
+                                  (2, None, None)], schema)
+    archive = spark.createDataFrame([(1, {"a": "1", "b": "2"}, t("2024-01-01 00:00:00"),
+                                      t("2024-06-01 02:00:00"))], schema + ", archived_at timestamp_ntz")
+    view = R.unified_view(live, archive)
+    assert view.columns == ["id", "attrs", "CHG_DTM", "archived_at"]
+    assert sorted((r["id"], r["archived_at"] is None) for r in view.collect()) == [(1, False), (1, True), (2, True)]

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.compare import comparable_columns
 from ..functions.time import days_before, ts
 from .retention import ARCHIVED_AT, Rule, is_true, stamp
 
@@ -64,10 +65,11 @@ def dual_tier_rows(live: DataFrame, archive: DataFrame, key: str = "id") -> Data
     cols = live.columns
     live_ids = live.select(key).distinct()
     arch_ids = archive.select(key).distinct()
-    live_c = live.join(arch_ids, key, "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("n_live"))
+    row = comparable_columns(live.schema)
+    live_c = live.join(arch_ids, key, "left_semi").groupBy(*row).agg(F.count(F.lit(1)).alias("n_live"))
     arch_c = (
         archive.join(live_ids, key, "left_semi")
-        .groupBy(*[F.col(c) for c in cols])
+        .groupBy(*row)
         .agg(F.count(F.lit(1)).alias("n_arch"), F.min(ARCHIVED_AT).alias("first_at"))
     )
     l, a = live_c.alias("l"), arch_c.alias("a")
@@ -82,7 +84,7 @@ def dual_tier_rows(live: DataFrame, archive: DataFrame, key: str = "id") -> Data
 def duplicate_ids(df: DataFrame, key: str = "id") -> DataFrame:
     """Ids held by two or more rows: how many, and how many distinct rows."""
     dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
-    rows = df.join(dup, key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    rows = df.join(dup, key, "left_semi").groupBy(*comparable_columns(df.schema)).agg(F.count(F.lit(1)).alias("n"))
     return rows.groupBy(key).agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
 
 

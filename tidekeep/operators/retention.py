@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.compare import distinct_rows
 from ..functions.time import days_before, ts, ts_text, whole_seconds
 
 ARCHIVED_AT = "archived_at"
@@ -253,7 +254,7 @@ def unified_view(live: DataFrame, archive: DataFrame, distinct: bool = True) ->
     tiers shows twice because the stamps differ.
     """
     both = with_tiers(live, archive).drop(TIER)
-    return both.distinct() if distinct else both
+    return distinct_rows(both) if distinct else both
 
 
 def precedence_changes(df: DataFrame, rule: Rule, as_of, reading: str = "reading") -> DataFrame:
