@@ -32,3 +32,28 @@ CASES = [
 def test_policy_job_matches_sql(spark, data_root, folder, job, sql):
     d = os.path.join(data_root, folder)
     assert_same_rows(job(spark, d), duck(d), sql)
+
+
+def test_archive_schema_drift_reports_each_kind(spark, tmp_path):
+    from tidekeep.sources.catalog import archive_schema_drift
+
+    # made-up live and archive tables whose columns differ in each way the report covers
+    spark.createDataFrame([(1, "a", 2, 3.0)], "id bigint, STS string, extra int, amount double") \
+        .write.parquet(str(tmp_path / "live.parquet"))
+    spark.createDataFrame([(1, "a", 4, None)], "ID int, sts string, gone int, archived_at timestamp_ntz") \
+        .write.parquet(str(tmp_path / "arch.parquet"))
+    catalog = spark.createDataFrame(
+        [("DB", "DBO", "LOG", "BASE TABLE", "live"), ("DB_FILE", "DBO", "LOG_ARCHV", "BASE TABLE", "arch")],
+        "db_name string, schema_name string, object_name string, object_type string, location string")
+    policies = spark.createDataFrame(
+        [(7, "db", "dbo", "log", True, True, "DB_FILE", "DBO", "log_archv")],
+        "policy_id bigint, source_db string, source_schema string, source_table string, active boolean, "
+        "archive_enabled boolean, archive_db string, archive_schema string, archive_table string")
+    got = {(r["column"].lower(), r["live_type"], r["archive_type"], r["change"])
+           for r in archive_schema_drift(spark, policies, catalog, lambda loc: str(tmp_path / f"{loc}.parquet")).collect()}
+    assert got == {
+        ("id", "bigint", "int", "type"),
+        ("extra", "int", None, "extra_live"),
+        ("amount", "double", None, "extra_live"),
+        ("gone", None, "int", "missing_live"),
+    }
