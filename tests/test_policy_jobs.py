@@ -57,3 +57,21 @@ def test_archive_schema_drift_reports_each_kind(spark, tmp_path):
         ("amount", "double", None, "extra_live"),
         ("gone", None, "int", "missing_live"),
     }
+
+
+def test_create_archive_tables_creates_only_missing_archives(spark, sf0001):
+    from tidekeep.plans.dataset import catalog_store, locator, table
+    from tidekeep.sources.catalog import create_archive_tables
+
+    store = catalog_store(spark, sf0001, "create-test")
+    rows = {r["policy_id"]: r for r in create_archive_tables(
+        store, table(spark, sf0001, "retention_policy"), table(spark, sf0001, "catalog_objects"),
+        locator(sf0001)).collect()}
+    live_cols = table(spark, sf0001, "batch_load_log").columns
+    assert 1 not in rows  # its archive exists already
+    assert rows[4]["archive_name"] == "OPSDL_QA_FILE.DBO.BATCH_LOAD_LOG_ARCHV"
+    assert rows[4]["column_names"] == live_cols + ["archived_at"]
+    created = store.read("opsdl_qa_file.dbo.batch_load_log_archv")
+    assert created.count() == 0 and created.columns == live_cols + ["archived_at"]
+    assert created.schema["archived_at"].dataType.simpleString() == "timestamp_ntz"
+    assert store.entries("OPSDL_FILE.DBO.BATCH_LOAD_LOG_ARCHV") == []
