@@ -75,3 +75,18 @@ def test_create_archive_tables_creates_only_missing_archives(spark, sf0001):
     assert created.count() == 0 and created.columns == live_cols + ["archived_at"]
     assert created.schema["archived_at"].dataType.simpleString() == "timestamp_ntz"
     assert store.entries("OPSDL_FILE.DBO.BATCH_LOAD_LOG_ARCHV") == []
+
+
+def test_run_notices_cover_new_archives_and_failures(spark, sf001):
+    con = duck(sf001)
+    notices = PT.policy_run_notices(spark, sf001)
+    want = dict(con.execute("""
+        WITH o AS (SELECT DISTINCT * FROM run_outcome)
+        SELECT 'new_archive', count(*) FILTER (WHERE archive_created) FROM o
+        UNION ALL SELECT 'failure', count(*) FILTER (WHERE status LIKE 'FAILED%') FROM o""").fetchall())
+    got = {r["kind"]: r["n"] for r in notices.groupBy("kind").agg({"*": "count"}).withColumnRenamed("count(1)", "n").collect()}
+    assert got == want
+    names = dict(con.execute("SELECT policy_id, source_table FROM retention_policy").fetchall())
+    for r in notices.where("kind = 'failure'").limit(200).collect():
+        assert r["priority"] == "High" and r["subject"].startswith("PROD - ")
+        assert (names.get(r["policy_id"]) or f"policy {r['policy_id']}") in r["subject"]
