@@ -172,22 +172,44 @@ def fingerprint_links(prints: DataFrame, max_bits: int, shard_size: int = 64) ->
             .mapInPandas(link, "a long, b long").distinct())
 
 
+def fingerprint_groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint``, its ``group`` and ``component_id``, the smallest ``doc_id`` of the group."""
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    labels = group_labels(fingerprint_links(first.select("fingerprint"), max_bits))
+    classes = saved(first.join(labels, first.fingerprint == labels.node, "left")
+                    .select("fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("group")))
+    named = classes.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return classes.join(named, "group").select("fingerprint", "group", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (long) and ``component_id``.
 
     ``component_id`` is the smallest id of the documents reachable over links of
     at most ``max_bits`` differing bits.  Repeated rows stay repeated; a null id
-    joins its group but never names it, unless the group has no other.
+    names a group only if the group has no other.
     """
     slim = docs.select(ref(doc_id).alias("doc_id"), ref(text).alias("text"))
     prints = saved(with_fingerprint(slim, shingle_words).select("doc_id", "fingerprint"))
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = fingerprint_links(first.select("fingerprint"), max_bits)
-    labels = group_labels(links)
-    classes = saved(first.join(labels, first.fingerprint == labels.node, "left")
-                    .select("fingerprint", "first_id", "label"))
-    named = classes.where("label IS NOT NULL").groupBy("label").agg(F.min("first_id").alias("group_id"))
-    classes = classes.join(named, "label", "left").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(fingerprint_groups(prints, max_bits), "fingerprint").select(
+        "doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, doc_id: str = "doc_id",
+                            text: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+
+    Repeated rows are near duplicates of each other, so one of them stays.
+    Where different texts share an id, the text's hash decides between them.
+    """
+    keys = [ref(doc_id).alias("doc_id"), F.xxhash64(ref(text)).alias("text_hash")]
+    prints = saved(with_fingerprint(docs.select(*keys, ref(text).alias("text")), shingle_words)
+                   .select("doc_id", "text_hash", "fingerprint"))
+    choice = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("kept")
+    kept = (prints.groupBy("fingerprint").agg(choice).join(fingerprint_groups(prints, max_bits), "fingerprint")
+            .groupBy("group").agg(F.min("kept").alias("kept"))
+            .select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash")))
+    hashed = docs.withColumn("_text_hash", F.xxhash64(ref(text)))
+    same = hashed[doc_id].eqNullSafe(F.col("_kept_id")) & (F.col("_text_hash") == F.col("_kept_hash"))
+    return hashed.join(kept, same, "left_semi").dropDuplicates([doc_id, "_text_hash"]).drop("_text_hash")
