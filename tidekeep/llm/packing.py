@@ -53,6 +53,8 @@ class ByteTokenizer(dict):
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(map(letters.__getitem__, token)): i for token, i in spec["model"]["vocab"].items()
                  if token not in self.special}
+        self.size = len(spec["model"]["vocab"].keys() | self.special.keys())
+        self.tokens = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in self.special.items()}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
@@ -69,8 +71,17 @@ class ByteTokenizer(dict):
             parts = self.cut.split(text)
             return b"".join(np.uint32(self.special[p]).astype("<u4").tobytes() if p in self.special else
                             self.encode(p) for p in parts)
+        return self.encode_plain(text)
+
+    def encode_plain(self, text: str) -> bytes:
+        """Like ``encode``, but special tokens' strings are ordinary text."""
         return b"".join(map(self.__getitem__, CHUNK.findall(text)))
 
+    def decode(self, ids: np.ndarray, reserved: tuple[str, ...] = ()) -> str:
+        """The text of token ids; ids beyond the vocabulary stand for ``reserved`` strings."""
+        tokens = self.tokens | {self.size + i: s.encode() for i, s in enumerate(reserved)} if reserved else self.tokens
+        return b"".join(map(tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
 
 @cache
 def tokenizer(file: str) -> ByteTokenizer:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.dataset import table
-from . import language, packing, personal_data, simhash, toxicity
+from . import chat, edit_prints, language, packing, page_text, personal_data, simhash, top_scores, toxicity, word_bpe
 from .columns import fold, ref
 
 
@@ -22,6 +22,11 @@ def text_length(name: str) -> Column:
     return F.length(ref(name)).cast("long")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    return top_scores.top_scores(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the ids is held out of the training."""
     docs = table(spark, data_dir, "documents")
@@ -67,6 +72,36 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """What every conversation says once it is formatted and read back."""
+    file = tokenizer_path("byte_bpe_50k.json")
+    return chat.digests(chat.formatted(turns, file), file)
+
+
+def edited_fingerprints(docs: DataFrame) -> DataFrame:
+    """Fingerprints of ``text`` and ``edited_text`` and their likeness, also to ``next_text``."""
+    names = {"text": "fingerprint", "edited_text": "edited_fingerprint", "next_text": "next_fingerprint"}
+    prints = edit_prints.with_fingerprints(
+        docs.withColumn("n_chars", text_length("text")).withColumn("edited_sha256", F.sha2("edited_text", 256)), names)
+    return prints.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        edit_prints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        edit_prints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of every document's word-level encoding, and of its decoded text."""
+    docs = word_bpe.with_token_digests(table(spark, data_dir, "documents").select("doc_id", "text"),
+                                       tokenizer_path("word_bpe_49k.json"))
+    return docs.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = page_text.with_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", text_length("text").alias("n_chars"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
