@@ -28,8 +28,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that read like the ones labelled toxic."""
-    labels = table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, table(spark, data_dir, "labels"))
     return toxicity.with_score(docs, model).where(f"score < {LEAST_TOXIC_SCORE}").select(*docs.columns)
 
 

@@ -30,9 +30,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the ids is held out of the training."""
     docs = table(spark, data_dir, "documents")
-    labels = table(spark, data_dir, "labels").select("doc_id", "toxic")
+    labels = table(spark, data_dir, "labels")
     held_out = fold("doc_id", 3) == 1
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id"))
+    model = toxicity.fit(docs, labels.where(~held_out))
     return toxicity.with_score(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))

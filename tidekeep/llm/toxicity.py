@@ -119,20 +119,22 @@ def _set_curve(model: ToxicityModel, gains: np.ndarray, toxic: np.ndarray, round
         model.slope, model.middle = float(at[0]), float(-at[1] / at[0])
 
 
-def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", doc_id: str = "doc_id",
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", doc_id: str = "doc_id",
         documents_per_class: int = 6000, least_count: int = 3) -> ToxicityModel:
     """Fits the model to about ``documents_per_class`` hash-chosen texts of each class.
 
-    Rows count where the text is not null and the label is 0 or 1.  A quarter of
-    the texts is kept out of the counts and sets the curve from gains to scores.
+    ``labels`` names documents by id and says 0 or 1; other labels do not count,
+    nor do null texts.  Only the chosen labels, whose number is bounded, are
+    joined to the texts.  A quarter of the texts is kept out of the counts and
+    sets the curve from gains to scores.
     """
-    rows = labelled.where(ref(text).isNotNull() & ref(toxic).isin(0, 1)).select(
-        ref(doc_id).alias("id"), ref(text).alias("text"), ref(toxic).cast("int").alias("toxic"))
-    sizes = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
+    known = labels.where(ref(toxic).isin(0, 1)).select(ref(doc_id).alias("id"), ref(toxic).cast("int").alias("toxic"))
+    sizes = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     position = F.pmod(F.xxhash64("id", F.lit("toxicity")), F.lit(1 << 30)) / (1 << 30)
     share = F.when(F.col("toxic") == 1, documents_per_class / max(sizes.get(1, 0), 1)).otherwise(
         documents_per_class / max(sizes.get(0, 0), 1))
-    chosen = rows.where(position < share).withColumn(
+    texts = docs.where(ref(text).isNotNull()).select(ref(doc_id).alias("id"), ref(text).alias("text"))
+    chosen = texts.join(F.broadcast(known.where(position < share)), "id").withColumn(
         "for_curve", F.pmod(F.xxhash64("id", F.lit("curve")), F.lit(4)) == 0).persist()
 
     def word_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
