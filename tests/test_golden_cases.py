@@ -176,3 +176,20 @@ def test_unified_view_of_tables_with_map_columns(spark):
     view = R.unified_view(live, archive)
     assert view.columns == ["id", "attrs", "CHG_DTM", "archived_at"]
     assert sorted((r["id"], r["archived_at"] is None) for r in view.collect()) == [(1, False), (1, True), (2, True)]
+
+
+@pytest.mark.parametrize("text, problem", [
+    ("{'a': 1}", "not_json"), ('{"a": "line\nbreak"}', "not_json"), ('{"a": 1, "a": 2}', "repeated_key"),
+    ('{"a": 1} {"b": 2}', "not_json"), ("", "not_json"), (" [1, 2] ", None), ('"x"', "not_object_or_array"), ("1, 2", "not_json")])
+def test_malformed_json_is_told_from_repeated_keys(spark, text, problem):
+    from tidekeep.functions.rules import json_problem
+
+    assert spark.createDataFrame([(text,)], "t string").select(json_problem("t")).first()[0] == problem
+
+
+def test_a_cutoff_beyond_the_timestamp_range_is_null(spark):
+    from tidekeep.functions.time import days_before
+
+    row = spark.range(1).select(days_before("2025-07-01", 2_900_001).isNull(), days_before("2025-07-01", 2_000_000_000).isNull(),
+                                days_before("2025-07-01 01:00:00", 1).cast("string")).first()
+    assert tuple(row) == (False, True, "2025-06-30 01:00:00")

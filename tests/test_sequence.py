@@ -26,6 +26,13 @@ def test_bucketed_running_max_equals_plain_window(spark):
     assert sorted(plain.collect()) == sorted(split.collect())
 
 
+def test_positions_of_many_rows_with_other_columns(spark):
+    df = spark.range(600_000).select((F.col("id") * 7919 % 600_011).alias("x"), F.sha2(F.col("id").cast("string"), 256).alias("s"))
+    numbered = with_positions(df, ["x"], "p")
+    got = numbered.agg(F.countDistinct("p"), F.min("p"), F.max("p"), F.countDistinct("s")).first()
+    assert tuple(got) == (600_000, 1, 600_000, 600_000)
+
+
 def test_positions_are_consecutive_in_order(spark):
     df = spark.createDataFrame([(i * 3 % 101,) for i in range(101)], "x long")
     got = sorted((r["x"], r["p"]) for r in with_positions(df, ["x"], "p", 10).collect())

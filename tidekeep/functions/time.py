@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 # End of an open history version, as stored in ``valid_to``.
 OPEN_END = "9999-12-31 00:00:00"
 
-# Largest day count whose cutoff stays inside the timestamp range for any run
-# date after the year 1900 (about 7,900 years).
-MAX_RETENTION_DAYS = 2_900_000
-
-
 
 def ts_text(value: str | _dt.datetime) -> str:
     """ISO text of a timestamp given as text or ``datetime``."""
@@ -49,12 +44,13 @@ def parse_ts(value: str | _dt.datetime) -> _dt.datetime:
 def days_before(as_of, days) -> Column:
     """``as_of`` minus whole days, keeping the time of day (``timestampadd``).
 
-    ``days`` may be a Python int or an integer column.  Out-of-range day counts
-    give NULL rather than an overflow error.
+    ``days`` may be a Python int or an integer column.  A time beyond the
+    timestamp range gives NULL, which no row is older than.
     """
-    days_col = days if isinstance(days, Column) else F.lit(days)
-    safe = F.when(F.abs(days_col) <= F.lit(MAX_RETENTION_DAYS), days_col)
-    return F.timestamp_add("DAY", -safe, ts(as_of))
+    days_col = (days if isinstance(days, Column) else F.lit(days)).cast("long")
+    longest = F.lit(106_751_991)  # the days a day-time interval can hold
+    back = F.when(F.abs(days_col) <= longest, F.make_dt_interval((-days_col).cast("int")))
+    return F.try_add(ts(as_of), back)
 
 
 def whole_seconds(value: str | _dt.datetime) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import parsed_rule_columns
-from ..functions.time import MAX_RETENTION_DAYS, days_before, open_end, seconds_between
+from ..functions.time import days_before, open_end, seconds_between
 from .history import (
     EFFECTIVE_AT, OP, SEQ, UPSERTS, VALID_FROM, VALID_TO, close_at_first_change, distinct_changes,
 )
@@ -117,7 +117,6 @@ def _ladder(prefix: str, as_of, compat: bool = False) -> tuple[Column, Column, C
         .when(raw.isNotNull() & days.isNull(), F.lit("E3"))
         .when(days.isNotNull() & (days <= 0), F.lit("E3"))
         .when(days.isNotNull() & (date == ""), F.lit("E4"))
-        .when(days.isNotNull() & (days > MAX_RETENTION_DAYS), F.lit("E6"))
         .when(days.isNull() & (filt == ""), F.lit("E5"))
     )
     mode = (
@@ -134,8 +133,7 @@ def validated_rules(policies: DataFrame, as_of, compat: bool = False) -> DataFra
     The archive rule is read only when archiving is on, the purge rule only
     when purging is on.  A non-empty hook name gives archive mode ``'hook'`` and
     ends validation.  Codes: E2 rule not an object, E3 days not a positive
-    integer, E4 days without a date expression, E5 no usable condition, E6 a
-    cutoff out of range.  A failed policy has NULL modes and cutoffs.
+    integer, E4 days without a date expression, E5 no usable condition.  A failed policy has NULL modes and cutoffs.
     """
     df = policies.withColumns(parsed_rule_columns("rules_json"))
     arch_on = F.coalesce(F.col("archive_enabled"), F.lit(False))

@@ -20,7 +20,7 @@ from ..functions.time import ts
 from .policies import is_failure, validate_rules
 
 FEATURES = ["prior_rate", "recent_rate", "last_failed", "prior_runs_log", "archive_on", "purge_on",
-            "rules_invalid", "active_now"]
+            "rules_invalid"]
 RECENT_RUNS = 30
 
 
@@ -44,16 +44,15 @@ def outcome_features(outcomes: DataFrame, policies: DataFrame, as_of) -> DataFra
         "policy_id",
         F.coalesce(F.col("archive_enabled"), F.lit(False)).cast("double").alias("archive_on"),
         F.coalesce(F.col("purge_enabled"), F.lit(False)).cast("double").alias("purge_on"),
-        F.coalesce(F.col("active"), F.lit(False)).cast("double").alias("active_now"),
     ).join(rules, "policy_id")
-    o = o.join(conf, "policy_id", "left").na.fill(0.0, ["archive_on", "purge_on", "active_now", "rules_invalid"])
+    o = o.join(conf, "policy_id", "left").na.fill(0.0, ["archive_on", "purge_on", "rules_invalid"])
     return o.select(
         "run_id", "policy_id", "label", "run_start",
         ((F.col("prior_failures") + 1.0) / (F.col("prior_runs") + 20.0)).alias("prior_rate"),
         F.coalesce("recent_rate_raw", F.lit(0.05)).alias("recent_rate"),
         "last_failed",
         F.log1p(F.col("prior_runs").cast("double")).alias("prior_runs_log"),
-        "archive_on", "purge_on", "rules_invalid", "active_now",
+        "archive_on", "purge_on", "rules_invalid",
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources import fs
 
 def seq_bucket(column: str, width: int = 1 << 20) -> Column:
     """Bucket of an integer sequence column: ranges of ``width`` values."""
@@ -71,11 +72,15 @@ def with_positions(df: DataFrame, order: list[str], name: str, offset: Column |
 
     Rows are range-partitioned on the order, numbered inside each partition,
     and shifted by the sizes of the earlier partitions, so no single task sees
-    all rows.
+    all rows.  The partitioned rows are written to the checkpoint folder first:
+    Spark samples the ranges anew for each plan, and the numbers and the sizes
+    must come from the same ones.
     """
     spark = df.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     x = df.repartitionByRange(parts, *order).withColumn("_pos_part", F.spark_partition_id())
+    fs.shared_work_dir(spark)
+    x = x.checkpoint()
     x = x.withColumn("_pos_in", F.row_number().over(Window.partitionBy("_pos_part").orderBy(*order)))
     sizes = x.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     before = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -60,6 +60,7 @@ def load_log_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete failed or empty loads from the stored load log."""
     store = scratch_store(spark, data_dir, "delete-where", [LIVE])
     delete_rows(store, LIVE, lambda df: F.expr(FAILED_OR_EMPTY), "delete-failed")
+    store.remove_superseded()
     return store.read(LIVE)
 
 
@@ -67,6 +68,7 @@ def api_log_purge_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge the stored API log, a table whose policy does not archive."""
     store = scratch_store(spark, data_dir, "purge-live", [API_LOG])
     apply_policy_to_store(store, API_LOG, None, None, API_LOG_PURGE_RULE, AS_OF, "purge-api")
+    store.remove_superseded()
     return store.read(API_LOG)
 
 
@@ -74,6 +76,7 @@ def load_log_purge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge the stored archive of rows archived more than 400 days ago."""
     store = scratch_store(spark, data_dir, "purge-archive", [ARCHIVE])
     delete_rows(store, ARCHIVE, lambda df: ARCHIVE_AGE_PURGE_RULE.predicate(AS_OF), "purge-archive")
+    store.remove_superseded()
     return store.read(ARCHIVE)
 
 
@@ -91,6 +94,7 @@ def load_log_archive_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move expired load-log rows to the stored archive; both tiers after."""
     store = scratch_store(spark, data_dir, "archive-move", [LIVE, ARCHIVE])
     move_rows(store, LIVE, ARCHIVE, lambda df: LOAD_LOG_ARCHIVE_RULE.predicate(AS_OF), R.stamp(AS_OF), "move")
+    store.remove_superseded()
     return R.with_tiers(store.read(LIVE), store.read(ARCHIVE))
 
 
@@ -98,6 +102,7 @@ def load_log_apply_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the load-log policy to the stored tables; both tiers after."""
     store = scratch_store(spark, data_dir, "apply-policy", [LIVE, ARCHIVE])
     apply_policy_to_store(store, LIVE, ARCHIVE, LOAD_LOG_ARCHIVE_RULE, LOAD_LOG_PURGE_RULE, AS_OF, "policy")
+    store.remove_superseded()
     return R.with_tiers(store.read(LIVE), store.read(ARCHIVE))
 
 
@@ -108,6 +113,7 @@ def load_log_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame
     store = scratch_store(spark, data_dir, "archive-compaction", [LIVE, ARCHIVE])
     apply_policy_to_store(store, LIVE, ARCHIVE, LOAD_LOG_ARCHIVE_RULE, LOAD_LOG_PURGE_RULE, AS_OF, "policy")
     compact(store, ARCHIVE, "compact")
+    store.remove_superseded()
     return store.read(ARCHIVE)
 
 

@@ -71,9 +71,10 @@ def policy_validate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     violations = C.policy_violations(policies)
     out = store.write(violations, "policy_violations", "check")
     found = spark.read.parquet(out)
-    bad = found.select("policy_id").distinct()
-    store.replace(QUARANTINE, policies.join(bad, "policy_id", "left_semi"), "check")
-    store.replace(POLICIES, policies.join(bad, "policy_id", "left_anti"), "check")
+    bad = found.select(F.col("policy_id").alias("_bad")).distinct()
+    offends = policies["policy_id"].eqNullSafe(F.col("_bad"))
+    store.replace(QUARANTINE, policies.join(bad, offends, "left_semi"), "check")
+    store.replace(POLICIES, policies.join(bad, offends, "left_anti"), "check")
     return found
 
 

@@ -29,7 +29,7 @@ def compact(store: TableStore, name: str, tag: str, target_bytes: int = DEFAULT_
     """Merge the files of ``name`` smaller than half the target size."""
     spark = store.spark
     table = store.read(name)
-    files = table.inputFiles()
+    files = list(map(fs.plain_path, table.inputFiles()))
     sizes = fs.file_sizes(spark, files)
     small = [f for f in files if sizes[f] < target_bytes // 2]
     if len(small) < 2 or store.published(name, tag):

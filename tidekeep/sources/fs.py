@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -99,6 +100,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def plain_path(uri: str) -> str:
+    """The path to read a file by, from a URI that Spark reports with encoded characters."""
+    return unquote(uri)
+
+
 def local_path(path: str) -> str:
     """The local file-system path of a ``file:`` URI or plain path."""
     return path[len("file:"):] if path.startswith("file:") else path

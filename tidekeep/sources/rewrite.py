@@ -26,13 +26,13 @@ def matching_files(df: DataFrame, predicate: Column) -> list[str]:
     Only the predicate's columns are read; the result has one entry per file.
     """
     rows = df.where(is_true(predicate)).select(F.input_file_name().alias("f")).distinct().collect()
-    return sorted(r["f"] for r in rows)
+    return sorted(fs.plain_path(r["f"]) for r in rows)
 
 
 def _rest(df: DataFrame, hit: list[str]) -> list[str]:
     """Files of the table other than ``hit``."""
     hit_set = set(hit)
-    return [f for f in df.inputFiles() if f not in hit_set]
+    return [f for f in map(fs.plain_path, df.inputFiles()) if f not in hit_set]
 
 
 def _publish_content(store: TableStore, name: str, paths: list[str], schema, tag: str, **extra) -> None:

@@ -183,23 +183,62 @@ class TableStore:
         return path.startswith(f"{self.root}/data/")
 
     def remove_superseded(self) -> list[str]:
-        """Delete store-written folders no longer part of any current table."""
+        """Delete what the store wrote and no current table lists any more, file by file.
+
+        Of a folder that is listed in part, only the listed files and folders stay.
+        """
         live = set()
         for key in fs.list_names(self.spark, f"{self.root}/_manifest"):
             entries = self.entries_by_key(key)
             if entries:
                 live.update(normalized(p) for p in entries[-1].get("paths", []))
+        parents = {p[:i] for p in live for i, c in enumerate(p) if c == "/"}
         removed = []
+
+        def prune(path: str) -> None:
+            norm = normalized(path)
+            if norm in live:
+                return
+            if norm in parents:
+                for name in fs.list_names(self.spark, path):
+                    prune(f"{path}/{name}")
+            elif self.owned(path):
+                fs.delete_tree(self.spark, path)
+                removed.append(path)
+
         for key in fs.list_names(self.spark, f"{self.root}/data"):
             for tag in fs.list_names(self.spark, f"{self.root}/data/{key}"):
-                path = f"{self.root}/data/{key}/{tag}"
-                norm = normalized(path)
-                if norm not in live and not any(p.startswith(norm + "/") for p in live) and self.owned(path):
-                    fs.delete_tree(self.spark, path)
-                    removed.append(path)
+                prune(f"{self.root}/data/{key}/{tag}")
         return removed
 
     def entries_by_key(self, key: str) -> list[dict]:
         folder = f"{self.root}/_manifest/{key}"
         names = [n for n in fs.list_names(self.spark, folder) if n.endswith(".json") and not n.startswith(".")]
         return [json.loads(fs.read_text(self.spark, f"{folder}/{n}")) for n in sorted(names)]
+
+
+class StagedStore(TableStore):
+    """Changes of several tables that are published together, after all are written.
+
+    Reads see the staged changes.  If anything fails before :meth:`commit`, the
+    tables stay as they were.
+    """
+
+    def __init__(self, store: TableStore):
+        super().__init__(store.spark, store.root, store.sources, store.known)
+        self.store = store
+        self.staged: list[tuple[str, dict]] = []
+
+    def entries(self, name: str) -> list[dict]:
+        return self.store.entries(name) + [e for n, e in self.staged if canonical(n) == canonical(name)]
+
+    def publish(self, name: str, paths: list[str], tag: str, **extra) -> bool:
+        if self.published(name, tag):
+            return False
+        self.staged.append((name, {"paths": list(paths), "tag": tag, **extra}))
+        return True
+
+    def commit(self) -> None:
+        """Publishes the changes in the order in which they were made."""
+        for name, entry in self.staged:
+            self.store.publish(name, **entry)

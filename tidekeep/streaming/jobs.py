@@ -168,14 +168,14 @@ def maintain_history(stream: DataFrame, store: TableStore, base_history: str, ch
             if store.published(name, tag):
                 return store.output_path(name, tag)
             table = store.read(name)
-            hit = sorted(r[0] for r in table.select(key, F.input_file_name().alias("_f"))
+            hit = sorted(fs.plain_path(r[0]) for r in table.select(key, F.input_file_name().alias("_f"))
                          .join(touched, key, "left_semi").select("_f").distinct().collect())
             content = rows.select(*table.columns)
             if hit:
                 kept = spark.read.schema(table.schema).parquet(*hit).join(touched, key, "left_anti")
                 content = kept.unionByName(content)
             out = store.write(content, name, tag)
-            store.publish(name, [f for f in table.inputFiles() if f not in set(hit)] + [out], tag)
+            store.publish(name, [f for f in map(fs.plain_path, table.inputFiles()) if f not in set(hit)] + [out], tag)
             return out
 
         written = replace_keys(history, rebuild(base, changes))
