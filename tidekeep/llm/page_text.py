@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources import fs
 from .columns import ref, with_fields
 
 MARKUP = re.compile(
@@ -89,7 +90,8 @@ def blocks(html: str) -> list[tuple[str, str]]:
             if tag not in BLOCKS and stack[at][0] in BLOCKS:
                 return
             at -= 1
-        opened.subtract(t for t, _, _ in stack[at:])
+        for name, _, _ in stack[at:]:
+            opened[name] -= 1
         del stack[at:]
 
     at, end = 0, len(html)
@@ -128,12 +130,15 @@ def blocks(html: str) -> list[tuple[str, str]]:
     return found
 
 
-def proposed_path(html: str | None) -> str | None:
+def proposed_path(found: list[tuple[str, str]]) -> str | None:
     """The innermost container path that holds most of a page's text; null for a page without text."""
+    own: Counter = Counter()
+    for path, text in found:
+        own[path] += len(text)
     inside: Counter = Counter()
-    for path, text in blocks(html or ""):
+    for path, size in own.items():
         while path:
-            inside[path] += len(text)
+            inside[path] += size
             path = path.rpartition("/")[0]
     if not inside:
         return None
@@ -146,14 +151,13 @@ def proposed_path(html: str | None) -> str | None:
     return chosen
 
 
-def text_under(html: str | None, path: str | None) -> str:
+def text_under(found: list[tuple[str, str]], path: str | None) -> str:
     """The text blocks under a container path, or under the page's own proposal if it has none there."""
-    found = blocks(html or "")
-    for wanted in (path, proposed_path(html)):
-        if wanted is not None:
-            inside = [text for own, text in found if own == wanted or own.startswith(wanted + "/")]
-            if inside:
-                return "\n".join(inside)
+    for wanted in (lambda: path, lambda: proposed_path(found)):
+        place = wanted()
+        inside = [text for own, text in found if place and (own == place or own.startswith(place + "/"))]
+        if inside:
+            return "\n".join(inside)
     return "\n".join(text for _, text in found)
 
 
@@ -167,17 +171,20 @@ def with_main_text(pages: DataFrame, html: str = "html", url: str = "url", name:
 
     @F.pandas_udf("string")
     def propose(pages: pd.Series) -> pd.Series:
-        return pages.map(proposed_path)
+        return pages.map(lambda page: proposed_path(blocks(page or "")))
 
     @F.pandas_udf("string")
     def extract(pages: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series(list(map(text_under, pages, paths)), dtype=object)
+        return pd.Series([text_under(blocks(page or ""), path) for page, path in zip(pages, paths)], dtype=object)
 
     host = F.regexp_extract(F.lower(ref(url)), r"^[a-z][a-z0-9+.-]*://([^/?#]+)", 1)
     hosts = F.when(host != "", host)
     votes = (pages.select(hosts.alias("_host"), propose(ref(html)).alias("path")).where("_host IS NOT NULL AND path IS NOT NULL")
              .groupBy("_host", "path").agg(F.count("*").alias("n")))
-    winners = votes.groupBy("_host").agg(F.max_by("path", F.struct("n", "path")).alias("_host_path"))
+    # written first, so that Spark knows the table's size before it chooses how to join the pages
+    folder = fs.new_work_dir(pages.sparkSession, "host-paths") + "/winners"
+    votes.groupBy("_host").agg(F.max_by("path", F.struct("n", "path")).alias("_host_path")).write.parquet(folder)
+    winners = pages.sparkSession.read.parquet(folder)
     placed = pages.withColumn("_host", hosts).join(winners, "_host", "left")
     text = extract.asNondeterministic()(ref(html), F.col("_host_path"))
     return with_fields(placed, F.struct(text.alias(name)), [name]).drop("_host", "_host_path")
