@@ -124,6 +124,7 @@ def digests(conversations: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = tokenizer(tokenizer_file)
+        tokens = encoder.reserving(MARKS)
         conversation = None
 
         def row() -> tuple:
@@ -144,7 +145,7 @@ def digests(conversations: DataFrame, tokenizer_file: str) -> DataFrame:
                 for text in trained_texts(ids, np.frombuffer(mask, np.int8), encoder):
                     loss_chars += len(text)
                     loss.update(text.encode())
-                formatted_chars += len(encoder.decode(ids, MARKS))
+                formatted_chars += len(encoder.decode(ids, tokens))
             yield pd.DataFrame(rows, columns=columns)
         if conversation is not None:
             yield pd.DataFrame([row()], columns=columns)

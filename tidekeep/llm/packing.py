@@ -77,10 +77,13 @@ class ByteTokenizer(dict):
         """Like ``encode``, but special tokens' strings are ordinary text."""
         return b"".join(map(self.__getitem__, CHUNK.findall(text)))
 
-    def decode(self, ids: np.ndarray, reserved: tuple[str, ...] = ()) -> str:
-        """The text of token ids; ids beyond the vocabulary stand for ``reserved`` strings."""
-        tokens = self.tokens | {self.size + i: s.encode() for i, s in enumerate(reserved)} if reserved else self.tokens
-        return b"".join(map(tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    def reserving(self, marks: tuple[str, ...]) -> dict[int, bytes]:
+        """The tokens' bytes, with ids beyond the vocabulary standing for ``marks``."""
+        return self.tokens | {self.size + i: mark.encode() for i, mark in enumerate(marks)}
+
+    def decode(self, ids: np.ndarray, tokens: dict[int, bytes] | None = None) -> str:
+        """The text of token ids."""
+        return b"".join(map((tokens or self.tokens).__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 @cache
