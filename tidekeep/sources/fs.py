@@ -100,17 +100,20 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def move_file(spark: SparkSession, source: str, target: str, modified: float) -> None:
+    """Moves a file within its file system and sets its modification time (seconds since 1970)."""
+    fs, p = _fs(spark, source)
+    goal = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if not fs.rename(p, goal):
+        raise OSError(f"could not move {source} to {target}")
+    fs.setTimes(goal, int(modified * 1000), -1)
+
+
 def plain_path(uri: str) -> str:
     """The path to read a file by, from a URI that Spark reports with encoded characters."""
     return unquote(uri)
 
 
-def local_path(path: str) -> str:
-    """The local file-system path of a ``file:`` URI or plain path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-
 def file_sizes(spark: SparkSession, paths: list[str]) -> dict[str, int]:
     """Byte size of each file."""
     out = {}
