@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from tidekeep.llm import language, personal_data, queries, toxicity
 
 from .conftest import ODD_TEXTS
@@ -45,6 +47,22 @@ def test_toxicity_of_odd_texts_and_without_labels(spark, odd_docs):
     assert len(got) == len(ODD_TEXTS) and all(0 <= r.score <= 1 for r in got) and "Score" not in got[0].asDict()
 
 
+def test_toxicity_of_long_clean_texts_and_of_several_ordinary_words():
+    # made up: gains of whole words; one ordinary word in a thousand looks toxic by chance
+    gains = {"plain": -0.1, "chance": 3.0, "you": 2.2, "are": 2.2, "all": 2.2, "dirt": 2.2}
+    model = toxicity.ToxicityModel({"": (0.0, 0.0)})
+
+    def score(text):
+        words = toxicity.WordGains(model.stems)
+        words.update(gains)
+        return model.scores(np.array([model.gain(text, words)]))[0]
+
+    assert score(("plain " * 999 + "chance ") * 20) < 0.1
+    assert score("plain " * 20 + "you are all dirt " + "plain " * 20) > 0.7
+    assert score("plain " * 40 + "you " + "plain " * 40) < 0.3
+    assert score("plain " * 5000 + "chance " * 4 + "plain " * 5000) > 0.7
+
+
 def test_patterns_equal_plain_searches():
     rnd = random.Random(6)
     # made up: random strings of address and number parts

@@ -7,8 +7,12 @@ follows, so copies of a text add nothing.  The discounted share of both models
 is pooled and spread alike, so a rare ending says nothing about the class while
 the stem before it still does.
 
-A passage's gain is how much likelier the toxic model finds it, in nats per
-word.  A text is as toxic as its most toxic passage, however long the text is.
+A passage's gain is how much likelier the toxic model finds it, in nats.  Any
+run of up to ``PASSAGE_WORDS`` words may be the toxic passage of a text, so a
+text's gain is that of one passage somewhere in it: the likelihood ratios of
+all overlapping passages are averaged, by their root mean square.  Each further
+passage thus raises what one passage must show, and a long text is no likelier
+to be hit by chance.
 """
 
 from __future__ import annotations
@@ -28,6 +32,11 @@ WORD = re.compile(r"[^\W\d_]+")
 END = "$"
 LETTERS = 24
 DISCOUNT = 0.75
+PASSAGE_WORDS = 4
+#: how much less likely, in nats, a toxic passage is for each further word
+LONGER = 1.5
+#: the power of the mean; a higher one lets a single passage count for more beside ordinary ones
+POWER = 2
 
 
 class WordGains(dict):
@@ -47,24 +56,28 @@ class WordGains(dict):
         return gain
 
 
+def _log_mean(logs: np.ndarray) -> float:
+    """The logarithm of the mean of numbers given by their logarithms."""
+    most = logs.max()
+    return most + np.log(np.exp(logs - most).mean())
+
+
 @dataclass
 class ToxicityModel:
     """``stems`` maps the first letters of words to two gains: for a word spelled so, and for any rare way on."""
 
     stems: dict[str, tuple[float, float]]
-    passage_words: int = 1
-    slope: float = 2.0
-    middle: float = 4.0
+    slope: float = 4.0
+    middle: float = 1.0
 
     def gain(self, text: str | None, words: WordGains) -> float:
         gains = list(map(words.__getitem__, WORD.findall(text.lower()))) if text else []
         if not gains:
             return 0.0
-        if self.passage_words == 1:
-            return max(gains)
         total = np.concatenate(([0.0], np.cumsum(gains)))
-        width = min(self.passage_words, len(gains))
-        return float((total[width:] - total[:-width]).max() / self.passage_words)
+        prior = -POWER * LONGER * np.arange(min(PASSAGE_WORDS, len(gains)))
+        found = [_log_mean(POWER * (total[width:] - total[:-width])) for width in range(1, len(prior) + 1)]
+        return float(np.logaddexp.reduce(prior + found) - np.logaddexp.reduce(prior)) / POWER
 
     def scores(self, gains: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * (gains - self.middle), -30, 30)))
@@ -102,16 +115,20 @@ def spelling_gains(stems: pd.DataFrame) -> dict[str, tuple[float, float]]:
 
 
 def _set_curve(model: ToxicityModel, gains: np.ndarray, toxic: np.ndarray, rounds: int = 500) -> None:
-    """Fits the logistic curve from gains to scores by Newton's method, both classes weighing alike."""
+    """Fits the logistic curve from gains to scores by Newton's method, both classes weighing alike.
+
+    A few texts move the curve only a little from the model's own.
+    """
     if toxic.all() or not toxic.any():
         return
     x = np.stack([gains, np.ones_like(gains)])
     weight = np.where(toxic, 1 / toxic.mean(), 1 / (~toxic).mean()) / 2
-    at = np.array([1.0, -3.0])
+    usual = np.array([model.slope, -model.slope * model.middle])
+    at = usual.copy()
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(at @ x, -30, 30)))
-        slope = x @ (weight * (p - toxic)) + 0.5 * at * [1, 0]
-        move = np.linalg.solve((x * (weight * p * (1 - p))) @ x.T + np.diag([0.5, 1e-3]), slope)
+        slope = x @ (weight * (p - toxic)) + 0.5 * (at - usual)
+        move = np.linalg.solve((x * (weight * p * (1 - p))) @ x.T + np.diag([0.5, 0.5]), slope)
         at -= np.clip(move, -1, 1)
         if abs(move).max() < 1e-6:
             break
