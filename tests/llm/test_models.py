@@ -63,6 +63,13 @@ def test_toxicity_of_long_clean_texts_and_of_several_ordinary_words():
     assert score("plain " * 5000 + "chance " * 4 + "plain " * 5000) > 0.7
 
 
+def test_toxicity_reads_long_runs_to_their_end():
+    # made up: one spelling with a high gain, late in a run of 60 letters
+    model = toxicity.ToxicityModel({"": (0.0, 0.0), "zyx": (6.0, 6.0)})
+    gains = [model.gain(run, toxicity.WordGains(model.stems)) for run in ("a" * 60, "a" * 50 + "zyx" + "a" * 7, "a" * 57 + "zyx")]
+    assert gains[0] == 0 and min(gains[1:]) > 2
+
+
 def test_patterns_equal_plain_searches():
     rnd = random.Random(6)
     # made up: random strings of address and number parts

@@ -39,6 +39,18 @@ LONGER = 1.5
 POWER = 2
 
 
+def words_of(text: str) -> list[str]:
+    """The words in lower case.
+
+    A run of more than ``LETTERS`` letters, such as a compound or a clause in a
+    script without spaces, gives the piece of that length from each of its letters on.
+    """
+    found: list[str] = []
+    for word in WORD.findall(text.lower()):
+        found += [word] if len(word) <= LETTERS else [word[at:at + LETTERS] for at in range(len(word))]
+    return found
+
+
 class WordGains(dict):
     """Log-likelihood gains of words, worked out when first asked for."""
 
@@ -71,7 +83,7 @@ class ToxicityModel:
     middle: float = 1.0
 
     def gain(self, text: str | None, words: WordGains) -> float:
-        gains = list(map(words.__getitem__, WORD.findall(text.lower()))) if text else []
+        gains = list(map(words.__getitem__, words_of(text))) if text else []
         if not gains:
             return 0.0
         total = np.concatenate(([0.0], np.cumsum(gains)))
@@ -157,7 +169,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "to
     def word_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text, label in zip(batch["text"], batch["toxic"]):
-                words = WORD.findall(text.lower())
+                words = words_of(text)
                 pairs = pd.DataFrame(set(zip(["", *words], words)), columns=["before", "word"])
                 yield pairs.assign(word=pairs["word"].str.slice(0, LETTERS) + END, toxic=label)
 
