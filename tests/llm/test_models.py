@@ -104,3 +104,12 @@ def test_repeated_mentions_share_their_kind(spark, odd_docs):
     clean = {r.doc_id: r.text for r in personal_data.redacted(rows, field).collect()}
     assert clean == {1: "Call [PHONE] today. Or later: [PHONE]. Order 9155550177.", 2: None}
     assert personal_data.with_spans(odd_docs, personal_data.fit(odd_docs.limit(0))).count() == len(ODD_TEXTS)
+
+
+def test_every_repeat_hears_of_the_pattern_match():
+    # made up: a number once with and a hundred times without its prefix
+    text = "Call +1 (743) 555-3824." + " Then 743-555-3824 again." * 100
+    # made up: counts of solitary order numbers and of numbers with a prefix
+    solitary, alone = [personal_data.ABSENT] * 4, personal_data.NONE
+    field = personal_data.estimate(np.array([[3, alone, *solitary, 900], [3, 3, *solitary, 100]]))
+    assert [s[0] for s in personal_data.spans(text, field)] == ["phone"] * 101

@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 pattern.  Other number runs and spelled-out addresses are possible mentions.
 All of them form a skip-chain conditional random field: neighbours in the text
-share a potential, and so do distant mentions with the same digits or letters.
+share a potential, and so do distant mentions with the same digits or letters:
+each is tied to the one before it and to the nearest pattern match among them.
 Pattern matches are observed; loopy message passing then labels the rest, so a
 phone number repeated without its country code is found as well.
 """
@@ -14,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -82,6 +84,7 @@ class Mentions:
     labels: np.ndarray
     chain: np.ndarray
     skips: np.ndarray
+    matches: np.ndarray
 
 
 #: shapes of mentions: e-mail, IP address, up to 9 digits, up to 12, card length, card length with a valid check digit
@@ -112,7 +115,7 @@ def mentions(text: str, found: list[tuple[int, int, int]]) -> Mentions | None:
     if not new:
         return None
     nodes = sorted(known + new)
-    shapes, last, skips = [], {}, []
+    shapes, keys, last, skips = [], [], {}, []
     for i, (start, end, label) in enumerate(nodes):
         piece = text[start:end]
         digits = NOT_DIGIT.sub("", piece)
@@ -128,9 +131,24 @@ def mentions(text: str, found: list[tuple[int, int, int]]) -> Mentions | None:
         if key in last:
             skips.append((last[key], i))
         last[key] = i
+        keys.append(key)
     order = np.arange(len(nodes) - 1)
     return Mentions([n[:2] for n in nodes], np.array(shapes), np.array([n[2] for n in nodes]),
-                    np.stack([order, order + 1], axis=1), np.array(skips, np.int64).reshape(-1, 2))
+                    np.stack([order, order + 1], axis=1), np.array(skips, np.int64).reshape(-1, 2),
+                    np.array(_nearest_matches(keys, [n[2] for n in nodes], set(skips)), np.int64).reshape(-1, 2))
+
+
+def _nearest_matches(keys: list[str], labels: list[int], linked: set[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Links from the nearest pattern match to each other mention with its key, unless ``linked`` has them."""
+    nearest: dict[int, int] = {}
+    for order in (range(len(keys)), reversed(range(len(keys)))):
+        match: dict[str, int] = {}
+        for i in order:
+            if labels[i] != NONE:
+                match[keys[i]] = i
+            elif keys[i] in match:
+                nearest[i] = min(nearest.get(i, match[keys[i]]), match[keys[i]], key=lambda at: abs(at - i))
+    return [(m, i) for i, m in nearest.items() if (min(m, i), max(m, i)) not in linked]
 
 
 @dataclass
@@ -141,27 +159,34 @@ class SkipChainField:
     chain: np.ndarray
     skip: np.ndarray
 
-    def label(self, m: Mentions, rounds: int = 30) -> np.ndarray:
-        """Each node's label by loopy sum-product message passing."""
+    def label(self, m: Mentions) -> np.ndarray:
+        """Each node's label by loopy sum-product message passing, until the messages settle.
+
+        Messages that go on swinging are damped more and more.
+        """
         node = self.shape[m.shapes]
         seen = m.labels != NONE
-        node[seen] = -50.0
+        node[seen] = -1e9
         node[seen, m.labels[seen]] = 0.0
-        edges = np.concatenate([m.chain, m.skips])
-        tables = np.concatenate([np.repeat(self.chain[None], len(m.chain), 0), np.repeat(self.skip[None], len(m.skips), 0)])
+        repeats = np.concatenate([m.skips, m.matches])
+        edges = np.concatenate([m.chain, repeats])
+        tables = np.concatenate([np.repeat(self.chain[None], len(m.chain), 0), np.repeat(self.skip[None], len(repeats), 0)])
         source, target = np.concatenate([edges, edges[:, ::-1]]).T
         tables = np.concatenate([tables, tables.transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(edges))
         sent = np.zeros((len(source), NONE + 1))
-        for _ in range(rounds):
+        step, change = 0.5, 1.0
+        for number in count(1):
             belief = node.copy()
             np.add.at(belief, target, sent)
             new = np.logaddexp.reduce((belief[source] - sent[back])[:, :, None] + tables, axis=1)
             new -= new.max(axis=1, keepdims=True)
             change = abs(new - sent).max(initial=0)
-            sent = 0.5 * sent + 0.5 * new
-            if change < 1e-3:
+            sent += step * (new - sent)
+            if step * change < 5e-4:
                 break
+            if number % 100 == 0:
+                step /= 2
         belief = node.copy()
         np.add.at(belief, target, sent)
         return belief.argmax(axis=1)
@@ -186,7 +211,7 @@ def fit(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", documents:
     share = documents / max(docs.count(), 1)
     chosen = docs.where(F.pmod(F.xxhash64(ref(doc_id), F.lit("personal data")), F.lit(1 << 30)) < share * (1 << 30))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def neighbourhoods(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for batch in batches:
             for t in batch["text"].dropna():
@@ -196,7 +221,7 @@ def fit(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", documents:
         yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["shape", "label", "a", "b", "c", "d", "n"], dtype="int64")
 
     columns = "shape long, label long, a long, b long, c long, d long"
-    table = (chosen.select(ref(text).alias("text")).mapInPandas(count, columns + ", n long")
+    table = (chosen.select(ref(text).alias("text")).mapInPandas(neighbourhoods, columns + ", n long")
              .groupBy("shape", "label", "a", "b", "c", "d").agg(F.sum("n").alias("n")).toPandas().to_numpy(np.int64))
     return estimate(table)
 
