@@ -55,3 +55,16 @@ def test_pages_of_a_host_agree(spark):
     pages.append((9, "http://A.example/9", f"<body><div class='text'>short</div>{side}</body>"))
     got = page_text.with_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
     assert got.where("page_id = 9").first().text == "short"
+
+
+def test_headline_and_lead_around_the_body_stay():
+    # made up: most of the text is in an inner container; the layout around the post holds another box
+    body = "word " * 80
+    page = (f"<body><div class=page><div class=post><h1>Headline</h1><p>The lead.</p><div class=body>{body}</div>"
+            f"<div class=end>Last words.</div></div><div class=box>Other things</div></div></body>")
+    found = page_text.blocks(page)
+    want = ["Headline", "The lead.", body.strip(), "Last words."]
+    assert page_text.text_under(found, page_text.proposed_path(found)).split("\n") == want
+    # on this page of the host the usual container holds next to nothing
+    found = page_text.blocks(f"<body><div class=page><div class=post><p>{body}</p><div class=body>End.</div></div></div></body>")
+    assert page_text.text_under(found, "/body/div.page/div.post/div.body") == f"{body.strip()}\nEnd."

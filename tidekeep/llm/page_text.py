@@ -3,8 +3,9 @@
 Each page is read as blocks of text inside nested containers.  A page proposes
 the innermost container that holds most of its text; container paths are
 generalised to tags and classes without numbers, so pages of one template name
-the same path.  The path that most pages of a host propose wins, and every page
-of the host gives the text under it.
+the same path.  The path that most pages of a host propose wins.  It only finds
+the article: every page gives the text of the whole container that has a
+headline, a lead or other text of its own around that path.
 """
 
 from __future__ import annotations
@@ -146,18 +147,46 @@ def proposed_path(found: list[tuple[str, str]]) -> str | None:
     chosen = ""
     for path in sorted((p for p, n in inside.items() if n >= least), key=lambda p: p.count("/")):
         chosen = path
-        if path.rpartition("/")[2].partition(".")[0] in ("article", "main"):
+        if _tag(path) in ("article", "main"):
             break
     return chosen
 
 
+def _within(path: str, place: str) -> bool:
+    return path == place or path.startswith(place + "/")
+
+
+def _tag(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
+
+
+def article_path(found: list[tuple[str, str]], path: str) -> str:
+    """The outermost container around a path that belongs to the same article.
+
+    A container with text directly in it, beside the path, does.  One that only
+    adds other containers is page layout, and so is the page's body.
+    """
+    chosen = at = path
+    while _tag(at) not in ("article", "main"):
+        around = at.rpartition("/")[0]
+        if _tag(around) in ("", "html", "body"):
+            break
+        added = {own for own, _ in found if _within(own, around) and not _within(own, at)}
+        if added and around not in added:
+            break
+        if added:
+            chosen = around
+        at = around
+    return chosen
+
+
 def text_under(found: list[tuple[str, str]], path: str | None) -> str:
-    """The text blocks under a container path, or under the page's own proposal if it has none there."""
+    """The article's text blocks around a container path, or around the page's own proposal if it has none there."""
     for wanted in (lambda: path, lambda: proposed_path(found)):
         place = wanted()
-        inside = [text for own, text in found if place and (own == place or own.startswith(place + "/"))]
-        if inside:
-            return "\n".join(inside)
+        if place and any(_within(own, place) for own, _ in found):
+            place = article_path(found, place)
+            return "\n".join(text for own, text in found if _within(own, place))
     return "\n".join(text for _, text in found)
 
 
