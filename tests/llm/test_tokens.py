@@ -1,13 +1,15 @@
 """Tokenisation, packing and chat formatting against the tokenizers library and exact round trips."""
 
+import base64
 import hashlib
 import random
 
 import numpy as np
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
-from tidekeep.llm import chat, packing, word_bpe
+from tidekeep.llm import byte_bpe, chat, packing, word_bpe
 
 from .conftest import ODD_TEXTS
 
@@ -43,6 +45,31 @@ def test_decoded_words_equal_the_library(spark, odd_docs, tokenizer_dir):
     assert [tuple(r) for r in got] == sorted(want)
 
 
+def test_halves_join_to_the_ids_of_the_library(tokenizer_dir):
+    path = f"{tokenizer_dir}/byte_bpe_50k.tiktoken"
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
+    library = tiktoken.Encoding("ranks", pat_str=packing.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rnd = random.Random(8)
+    long = ["".join(rnd.choices("abcdeinorst", k=rnd.randint(17, 900))) for _ in range(200)]
+    periodic = [part * n for part in ("a", "ab", "=", " ", "-=", "\n", "漢字", "the") for n in range(1, 150, 7)]
+    known = byte_bpe.tokenizer(path)
+    for text in _random_texts() + long + periodic:
+        ids = np.frombuffer(known.encode(text), "<u4").tolist()
+        assert ids == library.encode_ordinary(text), repr(text[:80])
+        assert known.decoded(ids) == text.encode()
+
+
+def test_byte_tokens_of_odd_documents(spark, odd_docs, tokenizer_dir):
+    path = f"{tokenizer_dir}/byte_bpe_50k.tiktoken"
+    ids = byte_bpe.with_token_ids(odd_docs.withColumnRenamed("Score", "IDS"), path)
+    assert ids.columns == ["doc_id", "text", "lang", "ids"]
+    back = byte_bpe.with_decoded_text(ids.withColumnRenamed("text", "whole"), path).collect()
+    assert len(back) == len(ODD_TEXTS) and all(r["text"] == (r["whole"] or "") for r in back)
+    digests = byte_bpe.with_token_digests(odd_docs, path).collect()
+    assert {r["decoded_sha256"] for r in digests} == {hashlib.sha256((t or "").encode()).hexdigest() for t in ODD_TEXTS}
+    assert byte_bpe.with_token_ids(odd_docs.limit(0), path).count() == 0
+
+
 def test_first_fit_equals_a_plain_scan():
     rnd = random.Random(1)
     sizes = sorted((rnd.randint(1, 512) for _ in range(500)), reverse=True)

@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.dataset import table
-from . import chat, edit_prints, language, packing, page_text, personal_data, simhash, top_scores, toxicity, word_bpe
+from . import (
+    byte_bpe, chat, edit_prints, language, packing, page_text, personal_data, simhash, target_sample, top_scores, toxicity,
+    word_bpe, word_runs,
+)
 from .columns import fold, ref
 
 
@@ -106,3 +109,30 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in every text, its longest one, and digests of all runs and of the collapsed text."""
+    found = word_runs.with_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("best"),
+                        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", (-F.col("best.before")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.shorter")).alias("period"),
+        F.expr("1000 * best.length div -best.shorter").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of every document's byte-level encoding, and of its decoded bytes."""
+    docs = byte_bpe.with_token_digests(table(spark, data_dir, "documents").select("doc_id", "text"),
+                                       tokenizer_path("byte_bpe_50k.tiktoken"))
+    return docs.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by how much they read like the benchmark's texts."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    ranked = target_sample.with_sample_rank(docs, table(spark, data_dir, "benchmark"), share=0.05, least_words=20, seed=42)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
