@@ -17,6 +17,7 @@ from ..functions.rules import parsed_rule_columns
 from ..functions.time import days_before, open_end, seconds_between
 from .history import (
     EFFECTIVE_AT, OP, SEQ, UPSERTS, VALID_FROM, VALID_TO, close_at_first_change, distinct_changes,
+    latest_change_per_key,
 )
 from .sequence import seq_bucket, with_neighbor, with_positions
 
@@ -30,6 +31,13 @@ KEY = "policy_id"
 # Default values of a new policy row.
 NOT_RUN = "NOT RUN"
 SYSTEM_USER = 99999999
+# Why a rule cannot be used, by error code.
+RULE_ERRORS = {
+    "E2": "an enabled rule is missing or not an object",
+    "E3": "the days of a rule are not a positive integer",
+    "E4": "a rule with days has no date expression",
+    "E5": "a rule has neither days nor a filter",
+}
 
 
 @dataclass(frozen=True)
@@ -190,6 +198,40 @@ def record_outcomes(policies: DataFrame, outcomes: DataFrame) -> DataFrame:
     }).select(*policies.columns)
 
 
+def run_changes(policies: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """What a run changes in the policy table, as a change feed for it and its history.
+
+    A completed policy is first marked ``RUNNING``, then ``COMPLETED``.  A failure
+    undoes everything the policy did, so it is the policy's only change: its status
+    names the cause and the policy is deactivated.  Changes take the outcome's finish time.
+    """
+    o = outcomes.select(KEY, "status", "message", "finished_at")
+    failed = is_failure("_status")
+    reason = F.concat_ws(": ", "_status", "_message")
+    ends = F.struct(F.when(failed, reason).otherwise(F.col("_status")).alias("status"), F.lit(1).alias("step"))
+    starts = F.struct(F.lit("RUNNING").alias("status"), F.lit(0).alias("step"))
+    steps = F.explode(F.when(failed, F.array(ends)).otherwise(F.array(starts, ends)))
+    ran = policies.select(*POLICY_COLUMNS).join(o.withColumnsRenamed(
+        {"status": "_status", "message": "_message", "finished_at": EFFECTIVE_AT}), KEY).withColumn("_to", steps)
+    return ran.withColumns({
+        "status": F.col("_to.status"),
+        "last_run_at": F.when(F.col("_to.step") == 1, F.col(EFFECTIVE_AT)).otherwise(F.col("last_run_at")),
+        "changed_at": F.col(EFFECTIVE_AT),
+        "active": F.col("active") & ~failed,
+        OP: F.lit("U"),
+        SEQ: F.col(KEY) * 2 + F.col("_to.step"),
+    }).select(*POLICY_COLUMNS, OP, EFFECTIVE_AT, SEQ)
+
+
+def policies_after_changes(policies: DataFrame, changes: DataFrame, defaults: TargetDefaults = TargetDefaults()) -> DataFrame:
+    """The policy table after updates: each policy's last image, with derived archive names if it archives.
+
+    A policy's row equals the open version that :func:`apply_policy_changes` gives for the same feed.
+    """
+    last = derive_archive_targets(latest_change_per_key(changes, KEY), defaults).select(*POLICY_COLUMNS)
+    return policies.select(*POLICY_COLUMNS).join(last.select(KEY), KEY, "left_anti").unionByName(last)
+
+
 def run_notices(outcomes: DataFrame, policies: DataFrame, env: str) -> DataFrame:
     """One high-priority notice per newly created archive and per failed policy."""
     o = outcomes.dropDuplicates()
