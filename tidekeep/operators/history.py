@@ -17,9 +17,12 @@ or a late change that splits an existing version, costs one plan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.compare import comparable_columns
 from ..functions.time import OPEN_END, open_end, ts
 from .sequence import seq_bucket, with_neighbor
 
@@ -140,6 +143,27 @@ def merge_changes(history: DataFrame, changes: DataFrame, key: str, closing_ops:
     return old.unionByName(new)
 
 
+def merge_snapshot(history: DataFrame, snapshot: DataFrame, key: str, at) -> DataFrame:
+    """A history brought up to date from a full copy of the table, loaded at ``at``.
+
+    An open version ends at ``at`` when the copy has no row equal to it in every
+    column but the two times (NULLs equal, lists in order).  A row of the copy
+    that equals no open version opens a new one.  Loading the same copy again
+    changes nothing.  Closed versions are passed on without a shuffle.
+    """
+    attrs = [c for c in history.columns if c not in (VALID_FROM, VALID_TO)]
+    image = F.struct(*comparable_columns(snapshot.select(attrs).schema))
+    held = snapshot.select(F.col(key).alias("_key"), image.alias("_row"))
+    open_now = history.where(is_open()).withColumn("_image", image)
+    meet = F.col(key).eqNullSafe(F.col("_key")) & F.col("_image").eqNullSafe(F.col("_row"))
+    kept = open_now.join(held, meet, "left_semi")
+    ended = open_now.join(held, meet, "left_anti").withColumn(VALID_TO, ts(at))
+    opened = snapshot.select(attrs).withColumn("_image", image).join(
+        open_now.select(F.col(key).alias("_key"), F.col("_image").alias("_row")), meet, "left_anti")
+    parts = [history.where(~F.coalesce(is_open(), F.lit(False))), kept, ended]
+    return open_versions(reduce(DataFrame.unionByName, [p.select(*history.columns) for p in parts]), opened, at)
+
+
 def current_from_history(history: DataFrame) -> DataFrame:
     """The open versions, without their validity columns."""
     return history.where(is_open()).drop(VALID_FROM, VALID_TO)
@@ -154,5 +178,5 @@ def as_of(history: DataFrame, instant) -> DataFrame:
 __all__ = [
     "OPEN_END", "VALID_FROM", "VALID_TO", "is_open", "distinct_changes", "close_versions", "open_versions",
     "apply_statement", "apply_changes", "history_from_changes", "latest_change_per_key", "versions_from_changes", "first_closing_change",
-    "close_at_first_change", "merge_changes", "current_from_history", "as_of",
+    "close_at_first_change", "merge_changes", "merge_snapshot", "current_from_history", "as_of",
 ]

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.compare import distinct_rows
+from ..functions.compare import comparable_columns, distinct_rows
 from ..functions.time import days_before, ts, ts_text, whole_seconds
 
 ARCHIVED_AT = "archived_at"
@@ -195,6 +195,40 @@ def archive_move(live: DataFrame, archive: DataFrame, rule: Rule, as_of) -> tupl
     return kept, append_to_archive(archive, moved)
 
 
+def absent_rows(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows, repeats included, of which ``table`` holds no copy.
+
+    A copy is equal in every column of ``rows``, NULLs comparing equal.  Rows
+    meet by a hash of all columns, so one shuffled key serves any table.
+    """
+    names = rows.columns
+
+    def keyed(df: DataFrame, name: str) -> DataFrame:
+        image = F.struct(*comparable_columns(df.select(names).schema))
+        return df.select(*names, image.alias(name)).withColumn(f"{name}_hash", F.xxhash64(name))
+
+    a, b = keyed(rows, "_row"), keyed(table, "_copy").select("_copy", "_copy_hash")
+    same = (F.col("_row_hash") == F.col("_copy_hash")) & F.col("_row").eqNullSafe(F.col("_copy"))
+    return a.join(b, same, "left_anti").select(*names)
+
+
+def wrongly_archived(since) -> Column:
+    """TRUE for archive rows stamped at or after a time."""
+    return F.col(ARCHIVED_AT) >= ts(since)
+
+
+def restore_archived(live: DataFrame, archive: DataFrame, since) -> tuple[DataFrame, DataFrame]:
+    """Undo the archiving of every run from ``since`` on.
+
+    The rows stamped then leave the archive.  They return to the live table as
+    often as the archive held them, but for rows of which it still holds a copy.
+    Archive rows with an earlier stamp or none stay.
+    """
+    undone = wrongly_archived(since)
+    back = absent_rows(conform(archive.where(undone), live), live)
+    return live.unionByName(back), delete_where(archive, undone)
+
+
 def purge(df: DataFrame, rule: Rule, as_of) -> DataFrame:
     """The table without the rows the purge rule covers."""
     return delete_where(df, rule.predicate(as_of))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import history as H
 from ..operators import history_checks as HC
+from ..sources.store import TableStore
 from .dataset import scratch_store, table
 
 KEY = "deal_id"
@@ -44,6 +45,14 @@ def deal_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(HIST)
 
 
+def load_deal_snapshot(store: TableStore, snapshot: DataFrame, at: str, tag: str) -> DataFrame:
+    """Bring the stored deal history up to date from a full copy of the deal table."""
+    if not store.published(HIST, tag):
+        store.replace(HIST, H.merge_snapshot(store.read(HIST), snapshot, KEY, at), tag)
+    store.remove_superseded()
+    return store.read(HIST)
+
+
 def deal_build_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal versions the change feed alone implies, in one pass."""
     return H.versions_from_changes(table(spark, data_dir, CHANGES), KEY, ATTRS)

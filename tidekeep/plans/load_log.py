@@ -15,9 +15,10 @@ from ..operators import retention as R
 from ..operators.retention import Rule
 from .dataset import scratch_store, table
 from .retention import apply_policy_to_store
-from ..sources.rewrite import delete_rows, move_rows
+from ..sources.rewrite import delete_rows, move_rows, restore_rows
 
 AS_OF = "2025-07-01 00:00:00"
+FAULTY_SINCE = "2025-01-01 00:00:00"
 LIVE = "batch_load_log"
 ARCHIVE = "batch_load_log_archv"
 API_LOG = "api_call_log"
@@ -98,6 +99,14 @@ def load_log_archive_move(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.with_tiers(store.read(LIVE), store.read(ARCHIVE))
 
 
+def load_log_restore_archived(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the rows that runs under a faulty rule archived in 2025 to the live load log; both tiers."""
+    store = scratch_store(spark, data_dir, "restore-archived", [LIVE, ARCHIVE])
+    restore_rows(store, LIVE, ARCHIVE, FAULTY_SINCE, "restore")
+    store.remove_superseded()
+    return R.with_tiers(store.read(LIVE), store.read(ARCHIVE))
+
+
 def load_log_apply_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the load-log policy to the stored tables; both tiers after."""
     store = scratch_store(spark, data_dir, "apply-policy", [LIVE, ARCHIVE])
@@ -209,6 +218,22 @@ SELECT *, 'archive' FROM arch
 WHERE (CHG_DTM < TIMESTAMP '2024-07-01 00:00:00' AND (IS_PRCSSD = 2 AND STS = 'Processed')) IS NOT TRUE
 """
 
+TIERS_AFTER_RESTORE_SQL = """
+WITH held AS (
+  SELECT *, row(id, CHG_DTM, CRE_DTM, IS_PRCSSD, STS, JOB_NM, SRC_FILE_NM, ROW_CNT, LOG_MSG, CHG_EMP_WWID) AS image
+  FROM batch_load_log_archv),
+live AS (
+  SELECT *, row(id, CHG_DTM, CRE_DTM, IS_PRCSSD, STS, JOB_NM, SRC_FILE_NM, ROW_CNT, LOG_MSG, CHG_EMP_WWID) AS image
+  FROM batch_load_log)
+SELECT * EXCLUDE (image), CAST(NULL AS TIMESTAMP) AS archived_at, 'live' AS tier FROM (
+  SELECT * FROM live UNION ALL
+  SELECT * EXCLUDE (archived_at) FROM held
+  WHERE archived_at >= TIMESTAMP '2025-01-01 00:00:00'
+    AND NOT EXISTS (SELECT 1 FROM live WHERE live.image IS NOT DISTINCT FROM held.image))
+UNION ALL
+SELECT * EXCLUDE (image), 'archive' FROM held WHERE (archived_at >= TIMESTAMP '2025-01-01 00:00:00') IS NOT TRUE
+"""
+
 LOAD_LOG_UNIFIED_VIEW_SQL = """
 SELECT *, CAST(NULL AS TIMESTAMP) AS archived_at FROM batch_load_log
 UNION

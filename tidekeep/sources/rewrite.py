@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.retention import ARCHIVED_AT, conform, is_true
+from ..operators.retention import ARCHIVED_AT, absent_rows, conform, is_true, wrongly_archived
 from . import fs
 from .store import TableStore
 
@@ -96,3 +96,42 @@ def move_rows(store: TableStore, live: str, archive: str, predicate_of, stamp: C
     kept = [kept_dir] if fs.exists(spark, kept_dir) else []
     _publish_content(store, live, _rest(live_df, hit) + kept, live_df.schema, live_tag, rows=moved)
     return moved
+
+
+def restore_rows(store: TableStore, live: str, archive: str, since, tag: str) -> int:
+    """Return the rows archived at or after ``since`` to the live table; returns how many it gained.
+
+    The live table is published first.  After a stop between the two writes the
+    rows are in both tiers; the next start, under any tag, finds their copies in
+    the live table, adds nothing and completes the archive.
+    """
+    live_tag = f"{tag}-live"
+    if not store.published(live, live_tag):
+        live_df, archive_df = store.read(live), store.read(archive)
+        back = absent_rows(conform(archive_df.where(wrongly_archived(since)), live_df), live_df)
+        store.append(live, back, live_tag)
+    delete_rows(store, archive, lambda df: wrongly_archived(since), f"{tag}-archive")
+    return store.spark.read.parquet(store.output_path(live, live_tag)).count()
+
+
+def replace_values(store: TableStore, name: str, columns: list[str], listed: DataFrame, value, tag: str) -> None:
+    """Set ``columns`` to ``value`` wherever they hold a value that ``listed`` has in its only column.
+
+    Only the files that hold such a value are read again and rewritten.
+    """
+    if store.published(name, tag):
+        return
+    df = store.read(name)
+    wanted = listed.toDF("_listed")
+    held = df.select(F.input_file_name().alias("f"), F.explode(F.array_distinct(F.array(*columns))).alias("_held"))
+    rows = held.distinct().join(wanted, F.col("_held") == F.col("_listed"), "left_semi").select("f").distinct().collect()
+    hit = sorted(fs.plain_path(r["f"]) for r in rows)
+    if not hit:
+        return
+    part = store.spark.read.schema(df.schema).parquet(*hit)
+    for column in columns:
+        match = part[column] == F.col("_listed")
+        new = F.when(F.col("_listed").isNotNull(), F.lit(value)).otherwise(F.col(column)).cast(df.schema[column].dataType)
+        part = part.join(wanted, match, "left").withColumn(column, new).drop("_listed")
+    out = store.write(part.select(*df.columns), name, tag)
+    _publish_content(store, name, _rest(df, hit) + [out], df.schema, tag)
