@@ -1,6 +1,7 @@
 """Exact vector search against brute force, and article text of built pages."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidekeep.llm import page_text
@@ -68,3 +69,18 @@ def test_headline_and_lead_around_the_body_stay():
     # on this page of the host the usual container holds next to nothing
     found = page_text.blocks(f"<body><div class=page><div class=post><p>{body}</p><div class=body>End.</div></div></div></body>")
     assert page_text.text_under(found, "/body/div.page/div.post/div.body") == f"{body.strip()}\nEnd."
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<div class=post><div class=title><h1>Head</h1></div><div class=body>{body}</div></div>", "Head\n{body}"),
+    ("<article><header><h1>Head</h1><nav>Menu</nav></header><p>{body}</p></article>", "Head\n{body}"),
+    ("<article><h1>Head</h1><p>{body}</p><section class='ad-hoc'>Ad hoc.</section><section id=related-work>Others.</section>"
+     "<div class='related-posts'>More</div><div class=ad-slot-2>Buy</div><div class='comments'>Nice</div></article>",
+     "Head\n{body}\nAd hoc.\nOthers."),
+    ("<header><h1>Site</h1></header><div class=main-menu>Menu</div><div class=text><h1>Head</h1><p>{body}</p></div>", "Head\n{body}"),
+])
+def test_whole_articles_without_what_surrounds_them(page, want):
+    # made up: a site's frame around the article
+    body = ("word " * 80).strip()
+    found = page_text.blocks(f"<body><div class=page>{page.format(body=body)}<div class=sidebar>Side</div></div><footer>2024</footer></body>")
+    assert page_text.text_under(found, page_text.proposed_path(found)) == want.format(body=body)

@@ -30,7 +30,7 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 RAW = set("script style textarea title".split())
 #: elements that are never part of an article
 ASIDE = set("aside button dialog footer form head header iframe menu nav noscript object select svg template".split()) | RAW
-CONTAINERS = set("article body div html main section table tbody td tr".split())
+CONTAINERS = set("article body div h1 html main section table tbody td tr".split())
 BLOCKS = CONTAINERS | ASIDE | set(
     "address blockquote caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
     "summary tfoot th thead ul".split())
@@ -39,6 +39,11 @@ MARKERS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: what such a word may stand with if it is to mark a part of an article
+FITTINGS = set(
+    "area articles bar block box btn button buttons container content form icons inline inner item items label link "
+    "links list module panel posts section slot stories unit wrap wrapper".split())
+ARTICLE = re.compile(r"/(?:article|main)\b")
 #: a class that names a part of the page only to say that it is there
 LAYOUT = re.compile(r"\b(?:has|no|with|without)\b")
 ROLES = set("alert banner complementary contentinfo dialog form menu navigation search".split())
@@ -46,8 +51,19 @@ ROLES = set("alert banner complementary contentinfo dialog form menu navigation
 MOST = 0.75
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE:
+def _marks(parts: list[str], in_article: bool) -> bool:
+    """Whether the words of a class or id name a menu, advert or the like.
+
+    In an article they must all do so: "related-posts" is one, "related-work" is a part of the text.
+    """
+    if in_article:
+        return not MARKERS.isdisjoint(parts) and all(p in MARKERS or p in FITTINGS or p.isdigit() for p in parts)
+    return parts[0] in MARKERS or parts[-1] in MARKERS
+
+
+def _is_aside(tag: str, attributes: str, in_article: bool = False) -> bool:
+    """Whether an element is left out; the header of an article is a part of it."""
+    if tag in ASIDE and not (in_article and tag == "header"):
         return True
     if tag in ("html", "body", "main", "article"):
         return False
@@ -57,7 +73,7 @@ def _is_aside(tag: str, attributes: str) -> bool:
             if name.lower() == "role":
                 if word in ROLES:
                     return True
-            elif not LAYOUT.search(word.replace("_", "-")) and (parts[0] in MARKERS or parts[-1] in MARKERS):
+            elif not LAYOUT.search(word.replace("_", "-")) and _marks(parts, in_article):
                 return True
     return False
 
@@ -125,7 +141,7 @@ def blocks(html: str) -> list[tuple[str, str]]:
         _, path, aside = stack[-1]
         if tag in CONTAINERS:
             path = f"{path}/{_step(tag, attributes)}"
-        stack.append((tag, path, aside or _is_aside(tag, attributes)))
+        stack.append((tag, path, aside or _is_aside(tag, attributes, bool(ARTICLE.search(stack[-1][1])))))
         opened[tag] += 1
     close_block()
     return found
@@ -163,8 +179,9 @@ def _tag(path: str) -> str:
 def article_path(found: list[tuple[str, str]], path: str) -> str:
     """The outermost container around a path that belongs to the same article.
 
-    A container with text directly in it, beside the path, does.  One that only
-    adds other containers is page layout, and so is the page's body.
+    A container with text or a headline directly in it, beside the path, does, and
+    so does one that holds the headline that the path lacks.  One that only adds
+    other containers is page layout, and so is the page's body.
     """
     chosen = at = path
     while _tag(at) not in ("article", "main"):
@@ -172,7 +189,10 @@ def article_path(found: list[tuple[str, str]], path: str) -> str:
         if _tag(around) in ("", "html", "body"):
             break
         added = {own for own, _ in found if _within(own, around) and not _within(own, at)}
-        if added and around not in added:
+        headlines = [own for own in added if _tag(own) == "h1"]
+        direct = around in added or any(own.rpartition("/")[0] == around for own in headlines)
+        lacking = headlines and not any(_tag(own) == "h1" for own, _ in found if _within(own, at))
+        if added and not direct and not lacking:
             break
         if added:
             chosen = around
