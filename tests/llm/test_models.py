@@ -2,8 +2,11 @@
 
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import numpy as np
+import pytest
 
 from tidekeep.llm import language, personal_data, queries, toxicity
 
@@ -28,10 +31,18 @@ def test_language_of_odd_texts(spark, odd_docs):
     assert len(got) == len(ODD_TEXTS) and got[0].asDict().keys() == {"doc_id", "text", "lang", "lang_pred", "score"}
     for row in got:
         assert 0 <= row.score <= 1
-        assert (row.lang_pred == "und") == (not row.text or not re.search(r"[^\W\d_]", row.text))
+        assert (row.lang_pred == "und") == (not row.text or not any(map(str.isalpha, row.text)))
     assert language.with_language(odd_docs.limit(0), network).count() == 0
 
 
+def test_without_labelled_texts_every_language_is_unknown(spark, odd_docs):
+    network = language.fit(odd_docs.limit(0))
+    assert {r.lang_pred for r in language.with_language(odd_docs, network).collect()} == {"und"}
+    signs = spark.createDataFrame([(1, "² ½ Ⅳ 12")], "doc_id long, text string")
+    trained = language.fit(spark.createDataFrame([(1, "ab cd", "aa")], "doc_id long, text string, lang string"))
+    assert language.with_language(signs, trained).first().lang_pred == "und"
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "toxic")
     scored = queries.document_toxicity(spark, sf001).join(labels, "doc_id").where("held_out AND toxic IS NOT NULL").toPandas()
@@ -113,3 +124,43 @@ def test_every_repeat_hears_of_the_pattern_match():
     solitary, alone = [personal_data.ABSENT] * 4, personal_data.NONE
     field = personal_data.estimate(np.array([[3, alone, *solitary, 900], [3, 3, *solitary, 100]]))
     assert [s[0] for s in personal_data.spans(text, field)] == ["phone"] * 101
+
+
+@pytest.mark.parametrize("repeating", [0, 1, 20, 100])
+def test_repeats_are_found_however_many_texts_repeat_a_number(repeating):
+    # made up: of a hundred texts so many give their number again without its prefix; all name an order
+    seen = Counter()
+    for i in range(1000):
+        number = f"({700 + i % 100}) 555-{1000 + i}"
+        text = f"Ring +1 {number} about order {9155550177 + 7 * i}." + f" Again: {number}." * (i % 100 < repeating)
+        seen.update(personal_data._examples(personal_data.mentions(text, personal_data.pattern_spans(text), matches_alone=True)))
+    field = personal_data.estimate(np.array([(*k, n) for k, n in seen.items()]))
+    text = "Call +1 (743) 555-3824 today. Or later: 743-555-3824. Order 9155550177, token a7435553824f."
+    assert [text[s[1]:s[2]] for s in personal_data.spans(text, field)] == ["+1 (743) 555-3824", "743-555-3824"]
+    assert personal_data.spans("Order 9155550177 and 743-555-3824, see us @ www.example.org", field) == []
+
+
+def test_labels_equal_exact_enumeration():
+    rnd = np.random.default_rng(3)
+    text = "Call +1 (743) 555-3824, 743-555-3824, order 9155550177, 9155550177."
+    nodes = personal_data.mentions(text, personal_data.pattern_spans(text))
+    kinds = range(personal_data.NONE + 1)
+    for _ in range(20):
+        chain, skip = (x + x.T for x in rnd.normal(0, 0.5, (2, len(kinds), len(kinds))))
+        field = personal_data.SkipChainField(rnd.normal(0, 3, (personal_data.SHAPES, len(kinds))), chain, skip)
+        total = np.zeros((len(nodes.spans), len(kinds)))
+        for labels in product(kinds, repeat=len(nodes.spans)):
+            if all(seen in (own, personal_data.NONE) for own, seen in zip(labels, nodes.labels)):
+                score = sum(field.shape[s, k] for s, k, seen in zip(nodes.shapes, labels, nodes.labels) if seen == personal_data.NONE)
+                score += sum(chain[labels[a], labels[b]] for a, b in nodes.chain)
+                score += sum(skip[labels[a], labels[b]] for a, b in np.concatenate([nodes.skips, nodes.matches]))
+                total[range(len(labels)), labels] += np.exp(score)
+        share = np.sort(total / total.sum(axis=1, keepdims=True), axis=1)
+        sure = share[:, -1] - share[:, -2] > 0.2  # message passing is exact up to loops
+        assert (field.label(nodes) == total.argmax(axis=1))[sure].all()
+
+
+def test_long_spelled_out_addresses_are_redacted_whole(spark):
+    name, host = "n" * 90, "h" * 300
+    field = personal_data.fit(spark.createDataFrame([(1, "mail a.b@c.org")], "doc_id long, text string"))
+    assert personal_data.spans(f"to {name} (at) {host}.org", field) == [("email", 3, 3 + 90 + 6 + 304, True)]

@@ -8,11 +8,11 @@ document's probabilities are the mean over all its windows.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def windows(text: str) -> np.ndarray:
@@ -137,12 +137,12 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str
 
     From each chosen text at most ``windows_per_document`` windows, spread over
     the whole text, reach the driver.  Rows with a null text or language are
-    not used; at least one labelled row is needed.
+    not used.  Without any labelled row the network knows no language.
     """
     rows = labelled.where(ref(text).isNotNull() & ref(lang).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(ref(lang)).count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return ByteNetwork([], {}, *[np.zeros(0, np.float32)] * 3)
     share = F.coalesce(*[F.when(ref(lang) == k, F.lit(documents_per_language / n)) for k, n in sorted(counts.items())])
     position = F.pmod(F.xxhash64(ref(doc_id), F.lit("language")), F.lit(1 << 30)) / (1 << 30)
 
@@ -166,7 +166,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str
 def with_language(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataFrame:
     """Adds ``lang_pred`` and ``score``, the probability of the predicted language.
 
-    A text that is null or holds no letter gets ``und`` with score 0.  Equal
+    A text that is null or holds no letter gets ``und`` with score 0, as does
+    every text if the network knows no language.  Equal
     probabilities go to the alphabetically first language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
@@ -176,7 +177,7 @@ def with_language(docs: DataFrame, network: ByteNetwork, text: str = "text") ->
         net = shared.value.compiled()
         out: list[tuple[str, float]] = []
         for t in parts:
-            if t is None or not LETTER.search(t):
+            if t is None or not net.network.languages or not LETTER.search(t):
                 out.append((UNKNOWN, 0.0))
                 continue
             mean = net.window_probabilities(windows(t)).mean(axis=0, dtype=np.float64)

@@ -33,7 +33,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-NUMBER = re.compile(r"[0-9][ ().0-9-]*[0-9]")
+NUMBER = re.compile(r"(?<!\w)[0-9][ ().0-9-]*[0-9](?!\w)")
 SPELLED_AT = re.compile(r" ?(?:\(at\)|\[at\]| @|@ ) ?")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 SPANS = "array<struct<kind:string,start:int,end:int,added:boolean>>"
@@ -87,23 +87,30 @@ class Mentions:
     matches: np.ndarray
 
 
-#: shapes of mentions: e-mail, IP address, up to 9 digits, up to 12, card length, card length with a valid check digit
-SHAPES = 6
+#: shapes of mentions: e-mail, also spelled with (at); IP address; up to 9 digits, up to 12, card length, card length
+#: with a valid check digit; e-mail with a space beside its @
+SHAPES = 7
+SPACED_AT = 6
 
 
-def mentions(text: str, found: list[tuple[int, int, int]]) -> Mentions | None:
-    """The pattern matches and the other possible mentions; None if there are no others."""
+def mentions(text: str, found: list[tuple[int, int, int]], matches_alone: bool = False) -> Mentions | None:
+    """The pattern matches and the other possible mentions.
+
+    None if there are no others, or with ``matches_alone`` if there is nothing at all.
+    """
     known = sorted((start, end, kind) for kind, start, end in found)
     possible = []
     for m in NUMBER.finditer(text):
         if 7 <= len(NOT_DIGIT.sub("", m[0])) <= 19:
             possible.append((*m.span(), NONE))
+    passed = 0
     for m in SPELLED_AT.finditer(text):
-        least = max(0, m.start() - 64)
-        start = least + len(text[least:m.start()].rstrip(LOCAL))
-        domain = DOMAIN.match(text, m.end(), m.end() + 255)
+        start = passed + len(text[passed:m.start()].rstrip(LOCAL))
+        domain = DOMAIN.match(text, m.end())
+        passed = m.end()
         if start < m.start() and domain:
             possible.append((start, domain.end(), NONE))
+            passed = domain.end()
     starts = np.array([k[0] for k in known], np.int64)
     ends = np.maximum.accumulate([k[1] for k in known]) if known else starts
     new, free = [], 0
@@ -112,7 +119,7 @@ def mentions(text: str, found: list[tuple[int, int, int]]) -> Mentions | None:
         if start >= free and (before == 0 or ends[before - 1] <= start):
             new.append((start, end, label))
             free = end
-    if not new:
+    if not new and not (matches_alone and known):
         return None
     nodes = sorted(known + new)
     shapes, keys, last, skips = [], [], {}, []
@@ -120,7 +127,7 @@ def mentions(text: str, found: list[tuple[int, int, int]]) -> Mentions | None:
         piece = text[start:end]
         digits = NOT_DIGIT.sub("", piece)
         if label == 0 or (label == NONE and re.search("[A-Za-z]", piece)):
-            shapes.append(0)
+            shapes.append(SPACED_AT if label == NONE and "@" in piece else 0)
             key = re.sub(r"\(at\)|\[at\]|[^a-z0-9.]", "", piece.lower())
         elif label == 1:
             shapes.append(1)
@@ -192,44 +199,60 @@ class SkipChainField:
         return belief.argmax(axis=1)
 
 
-def _neighbourhoods(m: Mentions) -> Iterator[tuple[int, ...]]:
-    """Shape, label and the labels beside each node: chain before, after, repeat before, after."""
+def _examples(m: Mentions) -> Iterator[tuple[int, ...]]:
+    """What a document teaches: shape, label and the labels beside a mention.
+
+    The latter are those of the neighbours before and after and of the repeats
+    before and after.  Each pattern match is hidden in turn: its kind is to be
+    found from a repeat that matches too, and a number without such a repeat is
+    not to be found at all.  Other numbers are no personal data, but for those that
+    repeat a match; nothing is known of these, so they teach nothing.
+    """
     beside = np.full((len(m.spans), 4), ABSENT)
     for column, links in ((0, m.chain), (2, m.skips)):
         beside[links[:, 1], column] = m.labels[links[:, 0]]
         beside[links[:, 0], column + 1] = m.labels[links[:, 1]]
-    for shape, label, around in zip(m.shapes.tolist(), m.labels.tolist(), beside.tolist()):
-        yield (shape, label, *around)
+    repeats = beside[:, 2:]
+    repeats[repeats == NONE] = ABSENT
+    repeated = (repeats != ABSENT).any(axis=1)
+    repeated[m.matches[:, 1]] = True
+    for shape, label, around, known in zip(m.shapes.tolist(), m.labels.tolist(), beside.tolist(), repeated.tolist()):
+        if label != NONE and known:
+            yield (shape, label, *around)
+        if label != NONE or not known:
+            # an address is personal data by its form alone
+            yield (shape, label if shape == 0 else NONE, *around[:2], ABSENT, ABSENT)
 
 
 def fit(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", documents: int = 20_000) -> SkipChainField:
     """Learns the potentials by pseudo-likelihood from about ``documents`` hash-chosen texts.
 
-    Pattern matches give the labels.  Only counts of label neighbourhoods reach
-    the driver.  Without any mention the field labels nothing.
+    Pattern matches give the labels (see :func:`_examples`).  Only counts of label
+    neighbourhoods reach the driver.  Without any mention the field labels nothing
+    but repeats of a match.
     """
     share = documents / max(docs.count(), 1)
     chosen = docs.where(F.pmod(F.xxhash64(ref(doc_id), F.lit("personal data")), F.lit(1 << 30)) < share * (1 << 30))
 
-    def neighbourhoods(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for batch in batches:
             for t in batch["text"].dropna():
-                found = mentions(t, pattern_spans(t)) if re.search("[0-9@]", t) else None
+                found = mentions(t, pattern_spans(t), matches_alone=True)
                 if found:
-                    seen.update(_neighbourhoods(found))
+                    seen.update(_examples(found))
         yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["shape", "label", "a", "b", "c", "d", "n"], dtype="int64")
 
     columns = "shape long, label long, a long, b long, c long, d long"
-    table = (chosen.select(ref(text).alias("text")).mapInPandas(neighbourhoods, columns + ", n long")
+    table = (chosen.select(ref(text).alias("text")).mapInPandas(examples, columns + ", n long")
              .groupBy("shape", "label", "a", "b", "c", "d").agg(F.sum("n").alias("n")).toPandas().to_numpy(np.int64))
     return estimate(table)
 
 
 def estimate(table: np.ndarray, rounds: int = 400, rate: float = 0.05) -> SkipChainField:
     """Penalised pseudo-likelihood estimate from counted label neighbourhoods."""
-    # a few unlabelled, solitary mentions of each shape keep unseen shapes unlabelled
-    prior = np.array([[s, NONE, ABSENT, ABSENT, ABSENT, ABSENT, 20] for s in range(SHAPES)])
+    # a few solitary mentions of each shape: addresses are personal data by their form, others are not
+    prior = np.array([[s, NONE if s else 0, ABSENT, ABSENT, ABSENT, ABSENT, 20] for s in range(SHAPES)])
     table = np.concatenate([table.reshape(-1, 7), prior])
     shape, label, beside, n = table[:, 0], table[:, 1], table[:, 2:6], table[:, 6] / table[:, 6].sum()
     params = [np.zeros((SHAPES, NONE + 1)), np.zeros((ABSENT + 1, NONE + 1)), np.zeros((ABSENT + 1, NONE + 1))]
@@ -263,8 +286,7 @@ def spans(text: str | None, field: SkipChainField) -> list[tuple[str, int, int,
         return []
     found = pattern_spans(text)
     all_spans = [(kind, start, end, False) for kind, start, end in found]
-    # without a pattern match nothing is observed that another mention could repeat
-    nodes = mentions(text, found) if found else None
+    nodes = mentions(text, found)
     if nodes:
         labels = field.label(nodes)
         new = np.flatnonzero((nodes.labels == NONE) & (labels != NONE))
