@@ -40,7 +40,7 @@ LEAF_BYTES = 16
 #: bytes up to which looking through all pairs is the fastest way to the next merge
 SCANNED_BYTES = 200
 NO_RANK = 1 << 62
-REMEMBERED_PARTS = 500_000
+REMEMBERED_PARTS = 1_000_000
 REMEMBERED_LETTERS = 48
 
 
@@ -119,7 +119,7 @@ class RankedTokenizer:
 
     def learn(self, part: str) -> bytes:
         """Encodes a part between spaces, piece by piece, and remembers all of them."""
-        pieces = PIECE.findall(part)
+        pieces = [part] if part.removeprefix(" ").isalpha() else PIECE.findall(part)
         if len(pieces) > 1:
             ids = b"".join([self.known.get(p) or self.learn(p) for p in pieces])
         else:
