@@ -10,7 +10,7 @@ from tidekeep.operators import history as H
 from tidekeep.plans import load_log, rule_audit, rule_migration, worker_ids
 from tidekeep.plans.dataset import scratch_store, table
 from tidekeep.sources.rewrite import restore_rows
-from tidekeep.sources.store import TableStore
+from tidekeep.sources.store import TableStore, normalized
 
 from .support import assert_same_rows, duck, rows_of_spark
 
@@ -130,10 +130,11 @@ def test_no_inactive_worker_is_left_in_any_file(spark, sf0001):
     sizes = {name: store.count(name) for name in names}
     assert_same_rows(worker_ids.erase_inactive(store, worker_ids.ACTIVE_SINCE, "erase"), duck(sf0001), worker_ids.ERASED_WORKER_IDS_SQL)
     assert gone and sizes == {name: store.count(name) for name in names}
-    for folder, _, files in os.walk(f"{store.root}/data"):
-        if any(f.endswith(".parquet") for f in files):
-            df = spark.read.parquet(folder)
-            for column in {"CHG_EMP_WWID", "created_by", "changed_by", "worker"} & set(df.columns):
-                assert not gone & {r[0] for r in df.select(column).distinct().collect()}, folder
+    folders = [d for d, _, files in os.walk(f"{normalized(store.root)}/data") if any(f.endswith(".parquet") for f in files)]
+    assert len(folders) >= len(names)
+    for folder in folders:
+        df = spark.read.parquet(folder)
+        for column in {"CHG_EMP_WWID", "created_by", "changed_by", "worker"} & set(df.columns):
+            assert not gone & {r[0] for r in df.select(column).distinct().collect()}, folder
     again = worker_ids.erase_inactive(store, worker_ids.ACTIVE_SINCE, "again")
     assert again.agg(F.sum("rows_changed")).first()[0] == 0

@@ -8,6 +8,8 @@ results are reproducible.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from ..operators import retention as R
 from ..operators.retention import Rule
 from .dataset import scratch_store, table
 from .retention import apply_policy_to_store
+from ..sources.partitions import purge_partitions, write_partitioned
 from ..sources.rewrite import delete_rows, move_rows, restore_rows
+from ..sources.store import TableStore
 
 AS_OF = "2025-07-01 00:00:00"
 FAULTY_SINCE = "2025-01-01 00:00:00"
@@ -260,17 +264,20 @@ FROM r WHERE old_sel <> new_sel
 
 def api_log_purge_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge the API log stored as day partitions; per-day counts before and after."""
-    import datetime as dt
-
-    from ..sources.partitions import purge_partitions, write_partitioned
-
     store = scratch_store(spark, data_dir, "purge-partitions", [])
     write_partitioned(store, API_LOG, table(spark, data_dir, API_LOG), "log_date", "layout")
+    return purge_api_log_days(store)
+
+
+def purge_api_log_days(store: TableStore) -> DataFrame:
+    """Purge the stored API log's expired days and delete the files that held purged rows."""
     cutoff_day = (dt.datetime.fromisoformat(AS_OF) - dt.timedelta(days=API_LOG_PURGE_RULE.days)).date().isoformat()
-    return purge_partitions(
+    days = purge_partitions(
         store, API_LOG, "log_date", lambda df: API_LOG_PURGE_RULE.predicate(AS_OF), "purge",
         may_match=lambda day: day <= cutoff_day,
     )
+    store.remove_superseded()
+    return days
 
 
 API_LOG_PARTITION_PURGE_SQL = """

@@ -61,14 +61,14 @@ def purge_partitions(store: TableStore, name: str, column: str, predicate_of: Ca
         purged = cand.groupBy(F.col(column)).agg(F.count_if(is_true(predicate_of(cand))).alias("_purged"))
     else:
         purged = spark.createDataFrame([], f"{column} {table.schema[column].dataType.simpleString()}, _purged bigint")
-    stats_path = store.write(
+    stats = spark.read.parquet(store.replace(
+        f"{name}-purge-stats",
         counts.join(purged, column, "left").select(
             column, "rows_before",
             (F.col("rows_before") - F.coalesce("_purged", F.lit(0))).alias("rows_after"),
         ).withColumn("dropped", F.col("rows_after") == 0),
-        f"{name}-purge-stats", tag,
-    )
-    stats = spark.read.parquet(stats_path)
+        tag,
+    ))
     if store.published(name, tag):
         return stats
     touched = {str(r[column]) for r in stats.where("rows_after < rows_before").select(column).collect()}

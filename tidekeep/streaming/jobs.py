@@ -26,6 +26,21 @@ from .feeds import run_available
 TIER_FLAG = "_to_archive"
 
 
+def run_and_clean(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], store: TableStore, checkpoint: str):
+    """Run the batches and delete what each one supersedes.
+
+    A batch's old files go when the next batch starts, so a query that began
+    before has a whole batch's time to end; those of the last one go at the end.
+    """
+    def write_and_clean(batch: DataFrame, batch_id: int) -> None:
+        store.remove_superseded()
+        write_batch(batch, batch_id)
+
+    query = run_available(stream.writeStream.foreachBatch(write_and_clean), checkpoint)
+    store.remove_superseded()
+    return query
+
+
 def route_to_tiers(stream: DataFrame, rule: Rule, as_of, store: TableStore, live: str, archive: str,
                    checkpoint: str):
     """Append each batch's rows to the live or the archive table by the rule.
@@ -64,7 +79,8 @@ def rolling_purge(stream: DataFrame, time_col: str, days: int, store: TableStore
     forward, to the newest time seen.  File sets wholly behind it are dropped
     without being read, file sets straddling its edge are rewritten without the
     old rows (so late rows of the batch itself are purged on arrival), and the
-    rest are left alone - a batch never scans the whole table.
+    rest are left alone - a batch never scans the whole table.  Files that held
+    purged rows are deleted.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
@@ -106,7 +122,7 @@ def rolling_purge(stream: DataFrame, time_col: str, days: int, store: TableStore
             new_ranges[out] = _time_range(spark.read.parquet(out), time_col)
         store.publish(kept, keep, f"{tag}-purge", ranges=new_ranges, newest=last["newest"])
 
-    return run_available(stream.writeStream.foreachBatch(write_batch), checkpoint)
+    return run_and_clean(stream, write_batch, store, checkpoint)
 
 
 def drop_repeated_changes(stream: DataFrame, out_dir: str, checkpoint: str, seq: str = SEQ):
@@ -183,4 +199,4 @@ def maintain_history(stream: DataFrame, store: TableStore, base_history: str, ch
         rebuilt = spark.read.parquet(written).join(touched, key, "left_semi")
         replace_keys(current, current_from_history(rebuilt))
 
-    return run_available(deduped.writeStream.foreachBatch(write_batch), checkpoint)
+    return run_and_clean(deduped, write_batch, store, checkpoint)
