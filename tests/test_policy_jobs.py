@@ -90,3 +90,20 @@ def test_run_notices_cover_new_archives_and_failures(spark, sf001):
     for r in notices.where("kind = 'failure'").limit(200).collect():
         assert r["priority"] == "High" and r["subject"].startswith("PROD - ")
         assert (names.get(r["policy_id"]) or f"policy {r['policy_id']}") in r["subject"]
+
+
+def test_violations_are_listed_and_their_policies_quarantined(spark, sf0001, tmp_path, monkeypatch):
+    from tidekeep.plans.dataset import scratch_store, table
+
+    # made up: policy 3 lacks a required value, policy 4 has a broken document, one row has no id
+    found = table(spark, sf0001, PT.POLICIES).where("policy_id in (2, 3, 4, 32)")
+    changed = found.selectExpr(*[
+        {"policy_id": "if(policy_id = 32, null, policy_id) as policy_id", "active": "if(policy_id = 3, null, active) as active",
+         "rules_json": "if(policy_id = 4, '{', rules_json) as rules_json"}.get(c, c) for c in found.columns])
+    changed.write.parquet(str(tmp_path / f"{PT.POLICIES}.parquet"))
+    stores = []
+    monkeypatch.setattr(PT, "scratch_store", lambda *args: stores.append(scratch_store(*args)) or stores[-1])
+    got = {tuple(r) for r in PT.policy_validate_table(spark, str(tmp_path)).collect()}
+    assert got == {(3, "required", "active"), (4, "json", "rules_json"), (None, "required", "policy_id")}
+    assert {r["policy_id"] for r in stores[0].read(PT.QUARANTINE).collect()} == {3, 4, None}
+    assert [r["policy_id"] for r in stores[0].read(PT.POLICIES).collect()] == [2]
