@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.compare import comparable_columns
@@ -180,3 +180,28 @@ __all__ = [
     "apply_statement", "apply_changes", "history_from_changes", "latest_change_per_key", "versions_from_changes", "first_closing_change",
     "close_at_first_change", "merge_changes", "merge_snapshot", "current_from_history", "as_of",
 ]
+
+
+def _without_seams(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """Joins the intervals of equal ``keys`` that touch or overlap."""
+    in_order = Window.partitionBy(*keys).orderBy(VALID_FROM)
+    covered_to = F.max(VALID_TO).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(covered_to < F.col(VALID_FROM), F.lit(True))
+    begun = versions.withColumn("_begins", begins).withColumn(
+        "_begun", F.max(F.when(F.col("_begins"), F.col(VALID_FROM))).over(in_order))
+    return begun.groupBy(*keys, "_begun").agg(F.min(VALID_FROM).alias(VALID_FROM), F.max(VALID_TO).alias(VALID_TO)).drop("_begun")
+
+
+def merged_versions(history: DataFrame, ignored: list[str]) -> DataFrame:
+    """The history without the ``ignored`` columns, in the fewest versions that say the same at every instant.
+
+    Versions that are equal in all other columns, NULLs comparing equal, become
+    one if their intervals touch or overlap.  Versions that were never in force
+    disappear.  The versions of each month are joined first, so that a key with
+    very many versions is not left to one task.
+    """
+    columns = [c for c in history.columns if c not in {*ignored, VALID_FROM, VALID_TO}]
+    in_force = history.where(F.col(VALID_FROM) < F.col(VALID_TO)).withColumn("_month", F.last_day(VALID_FROM))
+    starts = in_force.groupBy(*columns, "_month", VALID_FROM).agg(F.max(VALID_TO).alias(VALID_TO))
+    months = _without_seams(starts, [*columns, "_month"]).drop("_month")
+    return _without_seams(months, columns)

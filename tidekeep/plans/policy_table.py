@@ -384,3 +384,34 @@ def policy_predict_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure probability of each outcome of runs from 2025-04-01, learnt from earlier runs."""
     from ..operators.prediction import predict_failures
     return predict_failures(table(spark, data_dir, OUTCOMES), _policies(spark, data_dir), "2025-04-01 00:00:00", AS_OF)
+
+
+#: what a retention run writes to a policy's row; all other columns are its configuration
+RUN_COLUMNS = ["status", "last_run_at", "changed_at"]
+
+
+def policy_compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the policy history without the versions that only a run's results set apart."""
+    store = scratch_store(spark, data_dir, "compact-policy-history", [HISTORY])
+    store.replace(HISTORY, H.merged_versions(store.read(HISTORY), RUN_COLUMNS), "compact")
+    return store.read(HISTORY)
+
+
+POLICY_CONFIGURATIONS_OVER_TIME_SQL = """
+WITH v AS (
+  SELECT DISTINCT struct_pack(policy_id := policy_id, run_order := run_order, source_db := source_db,
+    source_schema := source_schema, source_table := source_table, purge_enabled := purge_enabled,
+    archive_enabled := archive_enabled, archive_db := archive_db, archive_schema := archive_schema,
+    archive_table := archive_table, view_name := view_name, rules_json := rules_json, active := active,
+    created_at := created_at, created_by := created_by, changed_by := changed_by) AS image, valid_from, valid_to
+  FROM policy_hist WHERE valid_from < valid_to),
+starts AS (
+  SELECT DISTINCT image, valid_from FROM v WHERE NOT EXISTS (
+    SELECT 1 FROM v o WHERE o.image = v.image AND o.valid_from < v.valid_from AND o.valid_to >= v.valid_from)),
+ends AS (
+  SELECT DISTINCT image, valid_to FROM v WHERE NOT EXISTS (
+    SELECT 1 FROM v o WHERE o.image = v.image AND o.valid_from <= v.valid_to AND o.valid_to > v.valid_to))
+SELECT unnest(image), valid_from, valid_to FROM (
+  SELECT s.image, s.valid_from, min(e.valid_to) AS valid_to FROM starts s JOIN ends e
+  ON s.image = e.image AND e.valid_to > s.valid_from GROUP BY ALL)
+"""

@@ -21,9 +21,9 @@ from .store import TableStore
 PART = "_part"
 
 
-def _by_range(df: DataFrame) -> DataFrame:
-    """Range-partition on the partition value so each task writes a run of whole partitions."""
-    return df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col(PART))
+def _by_value(df: DataFrame) -> DataFrame:
+    """Brings the rows of a partition value together; a value with very many rows is split over several tasks."""
+    return df.hint("rebalance", F.col(PART))
 
 
 def write_partitioned(store: TableStore, name: str, df: DataFrame, column: str | Column, tag: str) -> list[str]:
@@ -31,7 +31,7 @@ def write_partitioned(store: TableStore, name: str, df: DataFrame, column: str |
     if store.published(name, tag):
         return store.paths(name) or []
     value = F.col(column) if isinstance(column, str) else column
-    laid = _by_range(df.withColumn(PART, value.cast("string")))
+    laid = _by_value(df.withColumn(PART, value.cast("string")))
     out = store.write(laid, name, tag, partition_by=[PART])
     folders = [f"{out}/{n}" for n in fs.list_names(store.spark, out) if n.startswith(f"{PART}=")]
     store.publish(name, folders, tag)
@@ -76,7 +76,7 @@ def purge_partitions(store: TableStore, name: str, column: str, predicate_of: Ca
     keep = [f for f in folders if partition_value(f) not in touched]
     if rewrite:
         part = spark.read.schema(table.schema).parquet(*rewrite)
-        kept = _by_range(part.where(~is_true(predicate_of(part))).withColumn(PART, F.col(column).cast("string")))
+        kept = _by_value(part.where(~is_true(predicate_of(part))).withColumn(PART, F.col(column).cast("string")))
         out = store.write(kept, name, tag, partition_by=[PART])
         keep += [f"{out}/{n}" for n in fs.list_names(spark, out) if n.startswith(f"{PART}=")]
     store.publish(name, keep, tag)

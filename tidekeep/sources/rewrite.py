@@ -42,24 +42,30 @@ def _publish_content(store: TableStore, name: str, paths: list[str], schema, tag
     store.publish(name, paths, tag, **extra)
 
 
-def delete_rows(store: TableStore, name: str, predicate_of, tag: str) -> int:
+def delete_rows(store: TableStore, name: str, predicate_of, tag: str, spared=None, within: list[str] | None = None) -> int:
     """Remove the rows for which the predicate is TRUE; returns how many.
 
     ``predicate_of`` builds the predicate for a DataFrame of the table, so that
-    filters naming the table's columns resolve against it.
+    filters naming the table's columns resolve against it.  ``spared`` may pick
+    from the rows to remove those that stay nevertheless.  With ``within``, only
+    the rows in these files and folders of the table are looked at.
     """
     for entry in store.entries(name):
         if entry.get("tag") == tag:
             return int(entry.get("rows", 0))
-    df = store.read(name)
+    df = store.spark.read.parquet(*within) if within else store.read(name)
     hit = matching_files(df, predicate_of(df))
     if not hit:
         return 0
     part = store.spark.read.schema(df.schema).parquet(*hit)
-    out = store.write(part.where(~is_true(predicate_of(part))), name, tag)
+    kept = part.where(~is_true(predicate_of(part)))
+    if spared:
+        kept = kept.unionByName(spared(part.where(predicate_of(part))))
+    out = store.write(kept, name, tag)
     # both counts are answered from Parquet footers
     removed = part.count() - store.spark.read.schema(df.schema).parquet(out).count()
-    _publish_content(store, name, _rest(df, hit) + [out], df.schema, tag, rows=removed)
+    others = [p for p in store.paths(name) or [] if p not in within] if within else []
+    _publish_content(store, name, others + _rest(df, hit) + [out], df.schema, tag, rows=removed)
     return removed
 
 
