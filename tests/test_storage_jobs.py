@@ -12,6 +12,7 @@ from tidekeep.operators.holds import with_held
 from tidekeep.plans import call_figures, day_partitions, load_log, policy_table
 from tidekeep.plans.dataset import scratch_store, table
 from tidekeep.plans.retention import apply_policy_under_holds
+from tidekeep.sources import fs, partitions
 from tidekeep.sources.store import TableStore
 
 from .support import assert_same_rows, duck, rows_of_spark
@@ -103,6 +104,15 @@ def test_partitioned_tables_keep_their_rows_and_types(spark, sf0001):
         assert len(files) == len(store.paths(name))  # one file for each of these small days
 
 
+def test_a_large_partition_is_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "FILE_ROWS", 100)
+    rows = spark.range(1000).selectExpr("id", "IF(id < 900, NULL, id % 2) AS part")
+    store = TableStore(spark, fs.new_work_dir(spark, "large-partition"))
+    folders = partitions.write_partitioned(store, "t", rows, "part", "x")
+    assert len(folders) == 3 and 4 < len(store.read("t").inputFiles()) <= 10
+    assert rows_of_spark(store.read("t")) == rows_of_spark(rows)
+
+
 def test_merged_versions_say_the_same_at_every_instant(spark):
     rnd = random.Random(8)
     start = dt.datetime(2024, 1, 25)

@@ -19,11 +19,20 @@ from . import fs
 from .store import TableStore
 
 PART = "_part"
+#: rows of a partition value that one task writes
+FILE_ROWS = 5_000_000
 
 
 def _by_value(df: DataFrame) -> DataFrame:
-    """Brings the rows of a partition value together; a value with very many rows is split over several tasks."""
-    return df.hint("rebalance", F.col(PART))
+    """Brings the rows of each partition value to one task; a value with more than ``FILE_ROWS`` rows gets several.
+
+    Only the values that need several tasks are broadcast, at most one for every ``FILE_ROWS`` rows.
+    """
+    sizes = df.groupBy(F.col(PART).alias("_value")).agg(F.ceil(F.count(F.lit(1)) / FILE_ROWS).alias("_files"))
+    split = df.join(F.broadcast(sizes.where("_files > 1")), F.col(PART).eqNullSafe(F.col("_value")), "left")
+    piece = F.floor(F.rand(7) * F.coalesce("_files", F.lit(1)))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return split.withColumn("_piece", piece).repartition(tasks, PART, "_piece").select(*df.columns)
 
 
 def write_partitioned(store: TableStore, name: str, df: DataFrame, column: str | Column, tag: str) -> list[str]:
