@@ -82,3 +82,23 @@ def test_edit_prints_follow_the_edit_distance(spark, odd_docs):
     assert len(close & pairs) >= 0.9 * len(close) and pairs <= close
     odd = edit_prints.with_fingerprints(odd_docs, {"text": "score"}).collect()
     assert len(odd) == len(ODD_TEXTS) and "Score" not in odd[0].asDict() and odd[0].score == odd[1].score == "0" * 128
+
+
+@pytest.mark.parametrize("block", [7, 4096])
+def test_a_band_shared_by_many_loses_no_group(spark, block):
+    # made-up fingerprints that all agree on most bands: groups of close ones, far from each other elsewhere
+    rnd = random.Random(6)
+    values = set()
+    for _ in range(8):
+        value = ["0"] * 64 + rnd.choices("0123456789abcdef", k=64)
+        for _ in range(6):
+            for at in rnd.sample(range(64, 128), 9):
+                value[at] = rnd.choice("0123456789abcdef")
+            values.add("".join(value))
+    values = sorted(values)
+    want = _components(values, lambda a, b: sum(x == y for x, y in zip(a, b)) >= 104)
+    links = edit_prints.alike(spark.createDataFrame([(v,) for v in [*values, values[0], None]], "fingerprint string"), 0.8, block=block)
+    assert links.where("likeness < 0.8 OR a >= b").count() == 0
+    labels = {r.node: r.label for r in group_labels(links).collect()}
+    assert {v: labels.get(v, v) for v in values} == want and 1 < len(set(want.values())) < len(values)
+    assert edit_prints.alike(links.select(F.col("a").alias("fingerprint")).limit(0)).count() == 0

@@ -10,12 +10,13 @@ the whole fingerprints verify them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import accumulate
 from operator import getitem, itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .columns import ref, with_fields
@@ -95,22 +96,54 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.least(F.lit(1.0), (agreeing - chance) / (SAMPLES - chance)))
 
 
-def alike(prints: DataFrame, least: float = 0.8, bands: int = 24, band_samples: int = 8) -> DataFrame:
-    """Pairs ``(a, b, likeness)`` of fingerprints that are at least ``least`` alike.
+def spanning_links(prints: list[str], least: float) -> list[tuple[str, str]]:
+    """Links that join exactly the fingerprints connected by likenesses of at least ``least``.
 
-    ``prints`` has a column ``fingerprint``; equal ones count once.  Every band
-    looks at its own few samples.  Fingerprints that agree on a whole band are
-    candidates, and all their samples verify them.  Of a band's candidates each
-    is compared with the smallest and with the one before it, so a common band
-    costs no more for each fingerprint than a rare one.
+    A fingerprint that has been reached is not compared again, so many that are
+    all alike take one comparison each.
+    """
+    digits = np.frombuffer("".join(prints).encode(), np.uint8).reshape(-1, SAMPLES)
+    chance = SAMPLES / 16
+    agreeing = np.ceil(chance + least * (SAMPLES - chance) - 1e-9)
+    unreached, reached, links = np.arange(len(prints)), [], []
+    while len(unreached):
+        if not reached:
+            reached, unreached = [unreached[0]], unreached[1:]
+        at = reached.pop()
+        near = (digits[unreached] == digits[at]).sum(axis=1) >= agreeing
+        links += [(prints[at], prints[other]) for other in unreached[near]]
+        reached += unreached[near].tolist()
+        unreached = unreached[~near]
+    return links
+
+
+def alike(prints: DataFrame, least: float = 0.8, bands: int = 24, band_samples: int = 8, block: int = 4096) -> DataFrame:
+    """Links ``(a, b, likeness)`` between fingerprints that are at least ``least`` alike.
+
+    ``prints`` has a column ``fingerprint``; equal ones count once and null ones
+    take no part.  Every band looks at its own few samples.  Fingerprints that
+    agree on a whole band are candidates, and all their samples verify them.  Of
+    the links among a band's candidates, enough are returned to connect all that
+    are connected.  Candidates beyond ``block`` are dealt into blocks, and every
+    two blocks are searched together, so no task holds more than two and no
+    link between different groups is lost.
     """
     chosen = np.random.default_rng(7).integers(1, SAMPLES + 1, (bands, band_samples)).tolist()
-    keys = [F.struct(F.lit(i).alias("band"), F.concat(*[F.substring("fingerprint", at, 1) for at in band]).alias("key"))
-            for i, band in enumerate(chosen)]
+    keys = [F.xxhash64(F.lit(i), *[F.substring("fingerprint", at, 1) for at in band]) for i, band in enumerate(chosen)]
     rows = prints.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
-    rows = rows.select("fingerprint", F.explode(F.array(*keys)).alias("at")).select("fingerprint", "at.*")
-    order = Window.partitionBy("band", "key").orderBy("fingerprint")
-    partners = F.array(F.lag("fingerprint").over(order), F.first("fingerprint").over(order))
-    pairs = rows.select(F.col("fingerprint").alias("b"), partners.alias("partners"))
-    pairs = pairs.select(F.explode("partners").alias("a"), "b").where("a < b").distinct()
-    return pairs.withColumn("likeness", likeness(F.col("a"), F.col("b"))).where(F.col("likeness") >= least)
+    rows = rows.select("fingerprint", F.explode(F.array(*keys)).alias("band"))
+    shared = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    blocks = F.ceil(F.col("size") / block)
+    dealt = rows.join(shared, "band").select("band", "fingerprint", F.pmod(F.xxhash64("fingerprint"), blocks).alias("own"),
+                                             F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+    met = dealt.groupBy("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(
+        F.collect_list("fingerprint").alias("candidates")).where("size(candidates) > 1")
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for candidates in batch["candidates"]:
+                yield pd.DataFrame(spanning_links(list(candidates), least), columns=["a", "b"], dtype="object")
+
+    found = met.select("candidates").mapInPandas(search, "a string, b string")
+    links = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return links.withColumn("likeness", likeness(F.col("a"), F.col("b")))
