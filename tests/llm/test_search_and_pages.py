@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidekeep.llm import page_text
+from tidekeep.llm import page_text, simhash
 from tidekeep.llm.top_scores import top_scores
 
 
@@ -84,3 +84,11 @@ def test_whole_articles_without_what_surrounds_them(page, want):
     body = ("word " * 80).strip()
     found = page_text.blocks(f"<body><div class=page>{page.format(body=body)}<div class=sidebar>Side</div></div><footer>2024</footer></body>")
     assert page_text.text_under(found, page_text.proposed_path(found)) == want.format(body=body)
+
+
+def test_columns_named_like_intermediate_ones_stay(spark):
+    row = (1, "http://a.org/x", "<article><p>Some text</p></article>", "h", "p")
+    pages = spark.createDataFrame([row], "page_id long, url string, html string, _host string, _HOST_PATH string")
+    assert tuple(page_text.with_main_text(pages).first()) == (*row, "Some text")
+    docs = spark.createDataFrame([(1, "a b c", "h", 7), (2, "a b c", "i", 8)], "doc_id long, text string, _text_hash string, _kept_id int")
+    assert [tuple(r) for r in simhash.without_near_duplicates(docs).collect()] == [(1, "a b c", "h", 7)]

@@ -19,6 +19,14 @@ def others(df: DataFrame, names: list[str]) -> list[Column]:
     return [ref(c) for c in df.columns if c.lower() not in taken]
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_fields(df: DataFrame, result: Column, names: list[str]) -> DataFrame:
     """Adds the named fields of a struct column.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources import fs
-from .columns import ref, with_fields
+from .columns import free_name, ref, with_fields
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*+>", re.S)
@@ -234,6 +234,8 @@ def with_main_text(pages: DataFrame, html: str = "html", url: str = "url", name:
     folder = fs.new_work_dir(pages.sparkSession, "host-paths") + "/winners"
     votes.groupBy("_host").agg(F.max_by("path", F.struct("n", "path")).alias("_host_path")).write.parquet(folder)
     winners = pages.sparkSession.read.parquet(folder)
-    placed = pages.withColumn("_host", hosts).join(winners, "_host", "left")
-    text = extract.asNondeterministic()(ref(html), F.col("_host_path"))
-    return with_fields(placed, F.struct(text.alias(name)), [name]).drop("_host", "_host_path")
+    at, under = free_name(pages, "_host"), free_name(pages, "_host_path")
+    named = winners.select(F.col("_host").alias(at), F.col("_host_path").alias(under))
+    placed = pages.withColumn(at, hosts).join(named, at, "left")
+    text = extract.asNondeterministic()(ref(html), F.col(under))
+    return with_fields(placed, F.struct(text.alias(name)), [name]).drop(at, under)

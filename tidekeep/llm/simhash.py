@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .columns import ref, saved, with_fields
+from .columns import free_name, ref, saved, with_fields
 from .components import group_labels
 
 SEED = 42
@@ -206,10 +206,11 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: i
     keys = [ref(doc_id).alias("doc_id"), F.xxhash64(ref(text)).alias("text_hash")]
     prints = saved(with_fingerprint(docs.select(*keys, ref(text).alias("text")), shingle_words)
                    .select("doc_id", "text_hash", "fingerprint"))
+    kept_id, kept_hash, text_hash = [free_name(docs, n) for n in ("_kept_id", "_kept_hash", "_text_hash")]
     choice = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("kept")
     kept = (prints.groupBy("fingerprint").agg(choice).join(fingerprint_groups(prints, max_bits), "fingerprint")
             .groupBy("group").agg(F.min("kept").alias("kept"))
-            .select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash")))
-    hashed = docs.withColumn("_text_hash", F.xxhash64(ref(text)))
-    same = hashed[doc_id].eqNullSafe(F.col("_kept_id")) & (F.col("_text_hash") == F.col("_kept_hash"))
-    return hashed.join(kept, same, "left_semi").dropDuplicates([doc_id, "_text_hash"]).drop("_text_hash")
+            .select(F.col("kept.doc_id").alias(kept_id), F.col("kept.text_hash").alias(kept_hash)))
+    hashed = docs.withColumn(text_hash, F.xxhash64(ref(text)))
+    same = ref(doc_id).eqNullSafe(F.col(kept_id)) & (F.col(text_hash) == F.col(kept_hash))
+    return hashed.join(kept, same, "left_semi").dropDuplicates([doc_id, text_hash]).drop(text_hash)
