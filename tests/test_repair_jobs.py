@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidekeep.operators import history as H
 from tidekeep.plans import load_log, rule_audit, rule_migration, worker_ids
 from tidekeep.plans.dataset import scratch_store, table
-from tidekeep.sources.rewrite import restore_rows
+from tidekeep.sources.rewrite import replace_values, restore_rows
 from tidekeep.sources.store import TableStore, normalized
 
 from .support import assert_same_rows, duck, rows_of_spark
@@ -138,3 +138,21 @@ def test_no_inactive_worker_is_left_in_any_file(spark, sf0001):
             assert not gone & {r[0] for r in df.select(column).distinct().collect()}, folder
     again = worker_ids.erase_inactive(store, worker_ids.ACTIVE_SINCE, "again")
     assert again.agg(F.sum("rows_changed")).first()[0] == 0
+
+
+def test_rows_of_a_frequent_worker_are_shared_between_tasks(spark, tmp_path):
+    worker = F.when(F.col("id") % 10 < 5, 99999999).when(F.col("id") % 10 < 9, 7).otherwise(F.col("id"))
+    store = TableStore(spark, str(tmp_path))
+    store.replace("log", spark.range(8000).select("id", worker.cast("int").alias("worker")), "start")
+    plain_joins = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain_joins}
+    try:
+        for k, v in plain_joins.items():
+            spark.conf.set(k, v)
+        replace_values(store, "log", ["worker"], spark.createDataFrame([(7,)], "worker long"), 99999999, "gone")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    after = store.read("log")
+    assert after.where("worker = 99999999").count() == 7200 and after.select("id").distinct().count() == after.count() == 8000
+    assert after.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 8000 / 3
