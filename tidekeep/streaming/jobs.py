@@ -163,8 +163,8 @@ def maintain_history(stream: DataFrame, store: TableStore, base_history: str, ch
 
     Each change is kept once (state-store de-duplication on ``change_seq``) in
     an applied-changes table.  For the keys a batch touches, the history is
-    rebuilt from the starting history and all of those keys' changes with
-    ``rebuild(base, changes)``, so a late change lands in sequence order and
+    rebuilt from the starting history and all of those keys' changes, none
+    repeated, with ``rebuild(base, changes)``, so a late change lands in sequence order and
     splits the version it falls into.  Only files holding touched keys are
     rewritten.
     """
@@ -172,7 +172,8 @@ def maintain_history(stream: DataFrame, store: TableStore, base_history: str, ch
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        spark = batch.sparkSession
+        # a session of stateful streams plans without adapting to sizes: a file for every shuffle partition, however small
+        spark = store.spark
         path = store.write(batch, changes_log, tag)
         if not store.published(changes_log, tag):
             store.publish(changes_log, (store.paths(changes_log) or []) + [path], tag)
