@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import parse_ts, ts
@@ -26,7 +26,8 @@ from .feeds import run_available
 TIER_FLAG = "_to_archive"
 
 
-def run_and_clean(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], store: TableStore, checkpoint: str):
+def run_and_clean(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], store: TableStore, checkpoint: str,
+                  state_session: SparkSession | None = None):
     """Run the batches and delete what each one supersedes.
 
     A batch's old files go when the next batch starts, so a query that began
@@ -36,7 +37,7 @@ def run_and_clean(stream: DataFrame, write_batch: Callable[[DataFrame, int], Non
         store.remove_superseded()
         write_batch(batch, batch_id)
 
-    query = run_available(stream.writeStream.foreachBatch(write_and_clean), checkpoint)
+    query = run_available(stream.writeStream.foreachBatch(write_and_clean), checkpoint, state_session)
     store.remove_superseded()
     return query
 
@@ -133,7 +134,7 @@ def drop_repeated_changes(stream: DataFrame, out_dir: str, checkpoint: str, seq:
     """
     deduped = stream.dropDuplicates([seq])
     return run_available(deduped.writeStream.format("parquet").outputMode("append").option("path", out_dir),
-                         checkpoint)
+                         checkpoint, stream.sparkSession)
 
 
 def screen_policy_changes(stream: DataFrame, store: TableStore, quarantine: str, passed: str, checkpoint: str):
@@ -153,7 +154,7 @@ def screen_policy_changes(stream: DataFrame, store: TableStore, quarantine: str,
                 path = store.write(rows, name, tag)
                 store.publish(name, (store.paths(name) or []) + [path], tag)
 
-    return run_available(checked.writeStream.foreachBatch(write_batch), checkpoint)
+    return run_available(checked.writeStream.foreachBatch(write_batch), checkpoint, stream.sparkSession)
 
 
 def maintain_history(stream: DataFrame, store: TableStore, base_history: str, changes_log: str, history: str,
@@ -200,4 +201,4 @@ def maintain_history(stream: DataFrame, store: TableStore, base_history: str, ch
         rebuilt = spark.read.parquet(written).join(touched, key, "left_semi")
         replace_keys(current, current_from_history(rebuilt))
 
-    return run_and_clean(deduped, write_batch, store, checkpoint)
+    return run_and_clean(deduped, write_batch, store, checkpoint, stream.sparkSession)
